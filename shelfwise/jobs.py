@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import amazon
+from shelfwise.operators import pages
+from shelfwise.plans import allegro, amazon, analytics, emag, quality, seeds, temu
 from shelfwise.sources import tables as T
 
 
@@ -78,3 +79,188 @@ def amazon_bestseller_details(spark: SparkSession, root: str) -> DataFrame:
 
 def delisted_products(spark: SparkSession, root: str) -> DataFrame:
     return amazon.delisted_products(T.read_captures(spark, root))
+
+
+# ------------------------------------------------------------------ captures and seeds
+
+
+def current_pages(spark: SparkSession, root: str) -> DataFrame:
+    return pages.current_pages(T.read_captures(spark, root))
+
+
+def capture_validation(spark: SparkSession, root: str) -> DataFrame:
+    return pages.validate_captures(T.read_captures(spark, root))
+
+
+def seed_validation(spark: SparkSession, root: str) -> DataFrame:
+    return seeds.validate_seeds(T.read_search_terms(spark, root))
+
+
+def allegro_search_requests(spark: SparkSession, root: str) -> DataFrame:
+    return allegro.allegro_search_requests(*_terms_captures(spark, root))
+
+
+def emag_search_requests(spark: SparkSession, root: str) -> DataFrame:
+    return emag.emag_search_requests(*_terms_captures(spark, root))
+
+
+def capture_volume_daily(spark: SparkSession, root: str) -> DataFrame:
+    return quality.capture_volume_daily(T.read_captures(spark, root))
+
+
+def missing_captures(spark: SparkSession, root: str) -> DataFrame:
+    return quality.missing_captures(*_terms_captures(spark, root))
+
+
+def stale_captures(spark: SparkSession, root: str) -> DataFrame:
+    return quality.stale_captures(T.read_captures(spark, root))
+
+
+def image_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return quality.image_manifest(*_terms_captures(spark, root))
+
+
+def image_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.image_audit(T.read_captures(spark, root), T.read_image_fetches(spark, root))
+
+
+# ------------------------------------------------------------------ Allegro
+
+
+def allegro_listing_stage(spark: SparkSession, root: str) -> DataFrame:
+    return allegro.allegro_listing_stage(*_terms_captures(spark, root))
+
+
+def allegro_listing_cards(spark: SparkSession, root: str) -> DataFrame:
+    return allegro.allegro_listing_cards(T.read_captures(spark, root))
+
+
+def allegro_offer_details(spark: SparkSession, root: str) -> DataFrame:
+    return allegro.allegro_offer_details(T.read_captures(spark, root))
+
+
+def allegro_detail_stage(spark: SparkSession, root: str) -> DataFrame:
+    return allegro.allegro_detail_stage(*_terms_captures(spark, root))
+
+
+def allegro_keyword_report(spark: SparkSession, root: str) -> DataFrame:
+    terms, captures = _terms_captures(spark, root)
+    return allegro.allegro_keyword_report(terms, captures, T.read_image_fetches(spark, root))
+
+
+def allegro_report_stage(spark: SparkSession, root: str) -> DataFrame:
+    terms, captures = _terms_captures(spark, root)
+    return allegro.allegro_report(allegro.allegro_detail_stage(terms, captures), T.read_image_fetches(spark, root))
+
+
+def allegro_legacy_report(spark: SparkSession, root: str) -> DataFrame:
+    return allegro.allegro_legacy_report(T.read_sheet_rows(spark, root))
+
+
+def legacy_sheet_audit(spark: SparkSession, root: str) -> DataFrame:
+    return allegro.legacy_sheet_audit(T.read_sheet_rows(spark, root))
+
+
+def allegro_keyword_demand(spark: SparkSession, root: str) -> DataFrame:
+    return allegro.allegro_keyword_demand(allegro.allegro_listing_stage(*_terms_captures(spark, root)))
+
+
+def allegro_top_sellers(spark: SparkSession, root: str) -> DataFrame:
+    return allegro.allegro_top_sellers(allegro.allegro_listing_stage(*_terms_captures(spark, root)))
+
+
+def allegro_shop_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return allegro.allegro_shop_leaderboard(T.read_captures(spark, root))
+
+
+# ------------------------------------------------------------------ eMAG
+
+
+def emag_listing_stage(spark: SparkSession, root: str) -> DataFrame:
+    return emag.emag_listing_stage(*_terms_captures(spark, root))
+
+
+def emag_listing_cards(spark: SparkSession, root: str) -> DataFrame:
+    return emag.emag_listing_cards(T.read_captures(spark, root))
+
+
+def emag_product_details(spark: SparkSession, root: str) -> DataFrame:
+    return emag.emag_product_details(T.read_captures(spark, root))
+
+
+def emag_detail_stage(spark: SparkSession, root: str) -> DataFrame:
+    return emag.emag_detail_stage(*_terms_captures(spark, root)).drop("has_page")
+
+
+def emag_keyword_report(spark: SparkSession, root: str) -> DataFrame:
+    return emag.emag_keyword_report(*_terms_captures(spark, root))
+
+
+def emag_report_stage(spark: SparkSession, root: str) -> DataFrame:
+    return emag.emag_report(emag.emag_detail_stage(*_terms_captures(spark, root)))
+
+
+def emag_stock_by_keyword(spark: SparkSession, root: str) -> DataFrame:
+    return emag.emag_stock_by_keyword(emag.emag_detail_stage(*_terms_captures(spark, root)))
+
+
+# ------------------------------------------------------------------ Temu
+
+
+def temu_bestseller_report(spark: SparkSession, root: str) -> DataFrame:
+    return temu.temu_bestseller_report(T.read_captures(spark, root))
+
+
+def temu_sold_counts(spark: SparkSession, root: str) -> DataFrame:
+    return temu.temu_sold_counts(T.read_captures(spark, root))
+
+
+# ------------------------------------------------------------------ Amazon summaries
+
+
+def amazon_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.price_history(T.read_captures(spark, root))
+
+
+def amazon_rank_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rank_summary(T.read_captures(spark, root))
+
+
+def cross_site_price_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cross_site_price_comparison(amazon.amazon_product_details(T.read_captures(spark, root)))
+
+
+def fulfilment_mix(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fulfilment_mix(amazon.amazon_product_details(T.read_captures(spark, root)))
+
+
+def rating_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rating_by_category(amazon.amazon_product_details(T.read_captures(spark, root)))
+
+
+def listing_age_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.listing_age_profile(amazon.amazon_product_details(T.read_captures(spark, root)))
+
+
+def brand_share_by_keyword(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.brand_share_by_keyword(amazon.amazon_detail_stage(*_terms_captures(spark, root)))
+
+
+def product_keyword_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.product_keyword_coverage(amazon.amazon_search_stage(*_terms_captures(spark, root)))
+
+
+def keyword_page_depth(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.keyword_page_depth(*_terms_captures(spark, root))
+
+
+def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_products(amazon.amazon_search_stage(*_terms_captures(spark, root)))
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_price_quantiles(amazon.amazon_product_details(T.read_captures(spark, root)))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_top_products(amazon.amazon_search_hits_all(T.read_captures(spark, root)))
