@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import pages
-from shelfwise.plans import allegro, amazon, analytics, emag, quality, seeds, temu
+from shelfwise.functions.labels import to_labels
+from shelfwise.plans import allegro, amazon, analytics, custom, emag, incremental, quality, seeds, temu
+from shelfwise.session import scratch_path
 from shelfwise.sources import tables as T
 
 
@@ -77,6 +79,23 @@ def amazon_bestseller_details(spark: SparkSession, root: str) -> DataFrame:
     return amazon.amazon_bestseller_details(T.read_categories(spark, root), T.read_captures(spark, root))
 
 
+def product_snapshot_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the captured product pages into the keyed snapshot at ``target`` and read it back.
+
+    Without ``target`` a new snapshot folder is made under the checkpoint folder.
+    """
+    target = target or scratch_path(spark, "product_snapshot")
+    incremental.merge_product_snapshot(spark, target, T.read_captures(spark, root))
+    return incremental.read_product_snapshot(spark, target)
+
+
+def amazon_detail_resume(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Complete the enriched hit table at ``target`` (new when not given) and read it back."""
+    target = target or scratch_path(spark, "amazon_enriched")
+    incremental.resume_detail_stage(spark, *_terms_captures(spark, root), target)
+    return incremental.read_enriched(spark, target).select(*incremental.RESUME_COLUMNS)
+
+
 def delisted_products(spark: SparkSession, root: str) -> DataFrame:
     return amazon.delisted_products(T.read_captures(spark, root))
 
@@ -84,6 +103,10 @@ def delisted_products(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ captures and seeds
 
 
+def custom_selector_extraction(spark: SparkSession, root: str, spec: dict = custom.PAGE_LINKS) -> DataFrame:
+    return custom.custom_selector_extraction(T.read_captures(spark, root), spec)
+
+
 def current_pages(spark: SparkSession, root: str) -> DataFrame:
     return pages.current_pages(T.read_captures(spark, root))
 
@@ -161,6 +184,11 @@ def legacy_sheet_audit(spark: SparkSession, root: str) -> DataFrame:
     return allegro.legacy_sheet_audit(T.read_sheet_rows(spark, root))
 
 
+def report_missing_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The Allegro enriched stage as people read it: missing values and flags as labels."""
+    return to_labels(allegro.allegro_detail_stage(*_terms_captures(spark, root)), "allegro")
+
+
 def allegro_keyword_demand(spark: SparkSession, root: str) -> DataFrame:
     return allegro.allegro_keyword_demand(allegro.allegro_listing_stage(*_terms_captures(spark, root)))
 
