@@ -13,6 +13,8 @@ from shelfwise.operators import pages
 from shelfwise.functions.labels import to_labels
 from shelfwise.plans import allegro, amazon, analytics, custom, emag, incremental, quality, seeds, temu
 from shelfwise.session import scratch_path
+from shelfwise.streaming import captures as SC
+from shelfwise.streaming import products as SP
 from shelfwise.sources import tables as T
 
 
@@ -292,3 +294,41 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_top_products(amazon.amazon_search_hits_all(T.read_captures(spark, root)))
+
+
+# ------------------------------------------------------------------ streaming
+#
+# Each job streams the capture files at the table's path, processes all that
+# is available and returns the table it keeps.  ``target`` names the output
+# folder (its stream checkpoint lives inside it); a new folder under the
+# checkpoint folder is used when it is not given.
+
+
+def capture_stream_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    target = target or scratch_path(spark, "captures")
+    SC.ingest_captures(spark, T.table_path(root, "page_captures"), target)
+    return SC.read_ingested(spark, target)
+
+
+def streaming_current_pages(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    target = target or scratch_path(spark, "current_pages")
+    SC.maintain_current_pages(spark, T.table_path(root, "page_captures"), target)
+    return SC.read_current_pages(spark, target)
+
+
+def capture_counts_hourly(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    target = target or scratch_path(spark, "capture_counts_hourly")
+    SC.maintain_hourly_counts(spark, T.table_path(root, "page_captures"), target)
+    return SC.read_hourly_counts(spark, target)
+
+
+def streaming_product_details(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    target = target or scratch_path(spark, "product_details")
+    SP.maintain_product_details(spark, T.table_path(root, "page_captures"), target)
+    return SP.read_product_details(spark, target).select(*SP.STREAM_DETAIL_COLUMNS)
+
+
+def price_change_alerts(spark: SparkSession, root: str, target: str | None = None, threshold_pct: float = 20.0) -> DataFrame:
+    target = target or scratch_path(spark, "price_alerts")
+    SP.maintain_price_alerts(spark, T.table_path(root, "page_captures"), target, threshold_pct)
+    return SP.read_price_alerts(spark, target)
