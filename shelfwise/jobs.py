@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import pages
 from shelfwise.functions.labels import to_labels
-from shelfwise.plans import allegro, amazon, analytics, custom, emag, incremental, quality, seeds, temu
+from shelfwise.plans import allegro, amazon, analytics, custom, emag, incremental, matching, quality, seeds, temu
 from shelfwise.session import scratch_path
 from shelfwise.streaming import captures as SC
 from shelfwise.streaming import products as SP
@@ -296,6 +296,30 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_top_products(amazon.amazon_search_hits_all(T.read_captures(spark, root)))
 
 
+# ------------------------------------------------------------------ matching
+
+
+def listing_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (platform, url, title) of Amazon product pages and Allegro, eMAG and Temu listings."""
+    captures = T.read_captures(spark, root)
+    return matching.title_items(
+        {
+            "amazon": amazon.amazon_product_details(captures),
+            "allegro": allegro.allegro_listing_cards(captures),
+            "emag": emag.emag_listing_cards(captures),
+            "temu": temu.temu_bestseller_report(captures),
+        }
+    )
+
+
+def near_duplicate_titles(spark: SparkSession, root: str, threshold: float = 0.6) -> DataFrame:
+    return matching.near_duplicate_titles(listing_titles(spark, root), threshold)
+
+
+def product_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return matching.product_identity_clusters(amazon.amazon_product_details(T.read_captures(spark, root)))
+
+
 # ------------------------------------------------------------------ streaming
 #
 # Each job streams the capture files at the table's path, processes all that
