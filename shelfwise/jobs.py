@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import pages
 from shelfwise.functions.labels import to_labels
-from shelfwise.plans import allegro, amazon, analytics, custom, emag, incremental, matching, quality, seeds, temu
+from shelfwise.plans import allegro, amazon, analytics, custom, emag, incremental, matching, models, quality, seeds, temu
 from shelfwise.session import scratch_path
 from shelfwise.streaming import captures as SC
 from shelfwise.streaming import products as SP
@@ -320,6 +320,19 @@ def product_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return matching.product_identity_clusters(amazon.amazon_product_details(T.read_captures(spark, root)))
 
 
+# ------------------------------------------------------------------ learned estimates
+
+
+def monthly_demand_model(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated monthly purchases of the product pages that show none."""
+    return models.estimate_monthly_purchases(amazon.amazon_product_details(T.read_captures(spark, root)).checkpoint())
+
+
+def category_from_title(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted category of the product pages whose rank line names none."""
+    return models.predict_categories(amazon.amazon_product_details(T.read_captures(spark, root)).checkpoint())
+
+
 # ------------------------------------------------------------------ streaming
 #
 # Each job streams the capture files at the table's path, processes all that
