@@ -43,12 +43,28 @@ def latest_per_key(df: DataFrame, keys: list[str] | str = "url", order: tuple =
     return df.groupBy(*keys).agg(chosen).select(*keys, *[F.col(f"_chosen.{c}").alias(c) for c in payload])
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan gives fewer splits than cores.
+
+    Page parsing is Python work per row, so a table stored in a few large
+    row groups would otherwise be parsed by a few tasks.  A large input has
+    many more splits than cores and is left as read (no shuffle).  Call it
+    on a plain scan: finding the split count plans, but runs, nothing.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def usable_pages(captures: DataFrame, url_filter: Column | None = None, keep: tuple = ()) -> DataFrame:
     """Usable captures restricted by a URL predicate, with the columns a parse needs."""
     pages = usable_captures(captures)
     if url_filter is not None:
         pages = pages.filter(url_filter)
-    return pages.select("url", "capture_id", "captured_at", *keep, "html")
+    return spread_if_narrow(pages.select("url", "capture_id", "captured_at", *keep, "html"))
 
 
 def current_pages(captures: DataFrame) -> DataFrame:
