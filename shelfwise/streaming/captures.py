@@ -88,7 +88,8 @@ def append_new_captures(batch: DataFrame, target: str) -> None:
             held = spark.read.schema(INGESTED_SCHEMA).parquet(target)
             known = held.filter(F.col("capture_date").isin(days)).select("capture_id")
             new = fresh.join(known, "capture_id", "left_anti")
-        new.write.mode("append").partitionBy("host", "capture_date").parquet(target)
+        # one file per host and day where it fits; AQE splits a hot host-day over tasks
+        new.hint("rebalance", "host", "capture_date").write.mode("append").partitionBy("host", "capture_date").parquet(target)
     finally:
         fresh.unpersist()
 
