@@ -22,6 +22,7 @@ from shelfwise.functions.text import ustrip
 from shelfwise.operators.extract import extract
 from shelfwise.operators.images import with_image_status
 from shelfwise.operators.pages import latest_per_key, usable_pages
+from shelfwise.operators.sequence import competition_rank
 from shelfwise.operators.specs import ALLEGRO_LISTING, ALLEGRO_OFFER
 from shelfwise.plans import seeds as S
 from shelfwise.sources.stages import require_columns
@@ -256,21 +257,6 @@ def allegro_top_sellers(listing: DataFrame, k: int = 10) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select("keyword", F.col("rank").cast("int"), "url", "title", "purchase_count")
 
 
-def competition_rank(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
-    """Standard competition rank of ``value`` descending over the whole table.
-
-    Rank is 1 + the number of rows with a greater value.  It is computed on
-    the histogram of distinct values (one row per value, not per row), so
-    the only unpartitioned window sorts the distinct values.
-    """
-    from pyspark.sql import Window
-
-    hist = df.groupBy(value).agg(F.count("*").alias("_n"))
-    w = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = hist.select(value, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(name))
-    return df.join(ranks, value)
-
-
 def allegro_shop_leaderboard(captures: DataFrame) -> DataFrame:
     """Shops ranked by the purchases of their offers seen in listings."""
     offers = allegro_offer_details(captures).filter(F.col("shop_name").isNotNull())
