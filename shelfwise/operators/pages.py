@@ -27,6 +27,17 @@ def is_usable(status: Column | None = None, html: Column | None = None) -> Colum
     return (status == 200) & html.isNotNull() & (html != "")
 
 
+def one_row_per(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key where a key's rows are copies (any of them is kept).
+
+    A grouped ``any_value`` (combined map-side) rather than ``dropDuplicates``
+    on a column subset, which can trip a Spark optimizer error when the
+    result later goes through ``exceptAll``.
+    """
+    others = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in others]).select(*df.columns)
+
+
 def usable_captures(captures: DataFrame) -> DataFrame:
     return captures.filter(is_usable())
 
@@ -119,13 +130,16 @@ def capture_reason(status: Column | None = None, html: Column | None = None) ->
 
 def validate_captures(captures: DataFrame) -> DataFrame:
     """One row per distinct capture id with its host, usability and reason."""
-    checked = captures.select(
-        "capture_id",
-        "url",
-        url_host(F.col("url")).alias("host"),
-        "captured_at",
-        capture_reason().alias("reason"),
-    ).dropDuplicates(["capture_id"])
+    checked = one_row_per(
+        captures.select(
+            "capture_id",
+            "url",
+            url_host(F.col("url")).alias("host"),
+            "captured_at",
+            capture_reason().alias("reason"),
+        ),
+        ["capture_id"],
+    )
     return checked.select("capture_id", "url", "host", "captured_at", F.col("reason").isNull().alias("usable"), "reason")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise import schemas
-from shelfwise.operators.pages import latest_per_key
+from shelfwise.operators.pages import latest_per_key, one_row_per
 from shelfwise.plans import amazon
 from shelfwise.sources import versioned as V
 
@@ -80,7 +80,7 @@ def merge_product_snapshot(spark: SparkSession, target: str, captures: DataFrame
     version = (V.latest_version(spark, snapshot_path) or 0) + 1
     parsed = amazon.typed_details(amazon.detail_captures(captures)).select(*SNAPSHOT_KEY, *_PAYLOAD)
 
-    pairs = parsed.select(*SNAPSHOT_KEY, "capture_id", "captured_at").dropDuplicates([*SNAPSHOT_KEY, "capture_id"])
+    pairs = one_row_per(parsed.select(*SNAPSHOT_KEY, "capture_id", "captured_at"), [*SNAPSHOT_KEY, "capture_id"])
     known = V.read_partitions_before(spark, ledger_path, version, LEDGER_SCHEMA).select(*SNAPSHOT_KEY, "capture_id")
     V.write_version(pairs.join(known, [*SNAPSHOT_KEY, "capture_id"], "left_anti"), ledger_path, version)
     new_pairs = V.read_version(spark, ledger_path, version, LEDGER_SCHEMA)

@@ -39,3 +39,9 @@ def test_one_python_stage_and_no_html_after_it(spark, sf0001, name):
     assert plan.count("MapInArrow") == 1, plan
     above_parse = plan.split("MapInArrow")[0]
     assert re.search(r"\bhtml#", above_parse) is None, above_parse
+
+
+@pytest.mark.parametrize("name", ["amazon_price_history", "amazon_rank_summary", "capture_validation", "temu_sold_counts"])
+def test_outputs_survive_set_operations(spark, sf0001, name):
+    df = getattr(jobs, name)(spark, sf0001)
+    assert df.exceptAll(df).count() == 0
