@@ -191,6 +191,10 @@ def report_missing_labels(spark: SparkSession, root: str) -> DataFrame:
     return to_labels(allegro.allegro_detail_stage(*_terms_captures(spark, root)), "allegro")
 
 
+def allegro_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return allegro.allegro_price_history(T.read_captures(spark, root))
+
+
 def allegro_keyword_demand(spark: SparkSession, root: str) -> DataFrame:
     return allegro.allegro_keyword_demand(allegro.allegro_listing_stage(*_terms_captures(spark, root)))
 

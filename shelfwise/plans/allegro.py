@@ -21,8 +21,8 @@ from shelfwise.functions import urls as U
 from shelfwise.functions.text import ustrip
 from shelfwise.operators.extract import extract
 from shelfwise.operators.images import with_image_status
-from shelfwise.operators.pages import latest_per_key, usable_pages
-from shelfwise.operators.sequence import competition_rank
+from shelfwise.operators.pages import latest_per_key, one_row_per, usable_pages
+from shelfwise.operators.sequence import competition_rank, previous_non_null
 from shelfwise.operators.specs import ALLEGRO_LISTING, ALLEGRO_OFFER
 from shelfwise.plans import seeds as S
 from shelfwise.sources.stages import require_columns
@@ -177,6 +177,26 @@ def offer_captures(captures: DataFrame, urls: DataFrame | None = None) -> DataFr
     )
 
 
+def allegro_price_history(captures: DataFrame) -> DataFrame:
+    """Price of each offer over all its usable captures, with the previous priced capture's price.
+
+    One row per distinct capture of an offer page, in (captured_at,
+    capture_id) order per url; the look-back works within day buckets and
+    carries across them, so an offer captured very often is not sorted in
+    one task.
+    """
+    rows = one_row_per(offer_captures(captures).select("url", "capture_id", "captured_at", "price"), ["capture_id"])
+    with_prev = previous_non_null(
+        rows, key="url", order=["captured_at", "capture_id"], value="price",
+        bucket=F.date_trunc("day", F.col("captured_at")), out="prev_price",
+    )
+    change = F.when(
+        F.col("price").isNotNull() & F.col("prev_price").isNotNull() & (F.col("prev_price") != 0),
+        (F.col("price") - F.col("prev_price")).cast("double") * 100.0 / F.col("prev_price").cast("double"),
+    )
+    return with_prev.select("url", "capture_id", "captured_at", "price", "prev_price", change.alias("change_pct"))
+
+
 def allegro_offer_details(captures: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """Price, rating, counts, shop and Smart flag of each current offer page."""
     return latest_per_key(offer_captures(captures, urls)).select(*OFFER_COLUMNS)

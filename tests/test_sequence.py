@@ -30,3 +30,23 @@ def test_shop_leaderboard_ranks(spark, sf001):
     assert len({r.shop_name for r in rows}) == len(rows)
     for r in rows:
         assert r.rank == 1 + sum(1 for o in rows if o.purchases > r.purchases)
+
+
+def test_allegro_price_history_matches_brute_force(spark, sf001):
+    from shelfwise import jobs
+    from shelfwise.plans import allegro
+    from shelfwise.sources import tables as T
+
+    got = {r.capture_id: (r.url, r.price, r.prev_price) for r in jobs.allegro_price_history(spark, sf001).collect()}
+    parsed = allegro.offer_captures(T.read_captures(spark, sf001)).select("url", "capture_id", "captured_at", "price").collect()
+    per_url = {}
+    for r in {r.capture_id: r for r in parsed}.values():
+        per_url.setdefault(r.url, []).append(r)
+    want = {}
+    for rows in per_url.values():
+        prev = None
+        for r in sorted(rows, key=lambda r: (r.captured_at, r.capture_id)):
+            want[r.capture_id] = (r.url, r.price, prev)
+            if r.price is not None:
+                prev = r.price
+    assert got == want
