@@ -36,14 +36,16 @@ CLOSES_P = frozenset(
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent", "pos", "_classes")
+    __slots__ = ("tag", "attrs", "children", "parent", "pos", "seq", "ids", "_classes")
 
-    def __init__(self, tag: str, attrs: dict, parent: "Node | None", pos: int):
+    def __init__(self, tag: str, attrs: dict, parent: "Node | None", pos: int, seq: int = 0):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
         self.parent = parent
         self.pos = pos
+        self.seq = seq  # document order
+        self.ids = None  # on the document node: id -> elements with that id, in document order
         self._classes = None
 
     @property
@@ -57,8 +59,10 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None, 1)
+        self.root.ids = {}
         self.stack = [self.root]
         self.counts = [0]
+        self.seq = 0
 
     def _open(self, tag, attrs, void):
         top = self.stack[-1]
@@ -74,8 +78,11 @@ class _TreeBuilder(HTMLParser):
             if name not in values:
                 values[name] = "" if value is None else value
         self.counts[-1] += 1
-        node = Node(tag, values, top, self.counts[-1])
+        self.seq += 1
+        node = Node(tag, values, top, self.counts[-1], self.seq)
         top.children.append(node)
+        if "id" in values:
+            self.root.ids.setdefault(values["id"], []).append(node)
         if not void:
             self.stack.append(node)
             self.counts.append(0)
@@ -272,12 +279,60 @@ def _chain_ok(node: Node, chain, i: int, memo: dict) -> bool:
     return ok
 
 
+def _document(node: Node) -> Node:
+    while node.parent is not None:
+        node = node.parent
+    return node
+
+
+def _within(node: Node, scope: Node) -> bool:
+    """Whether ``node`` is a proper descendant of ``scope``."""
+    parent = node.parent
+    while parent is not None:
+        if parent is scope:
+            return True
+        parent = parent.parent
+    return False
+
+
+def _anchor(chain) -> tuple | None:
+    """(position, id) of the first compound of a chain that names an id."""
+    for i, (_, compound) in enumerate(chain):
+        if compound[1]:
+            return i, compound[1][0]
+    return None
+
+
+def _candidates(scope: Node, chain):
+    """Elements that can match ``chain``: below an element with the chain's anchor id, if it has one."""
+    anchor = _anchor(chain)
+    doc = _document(scope)
+    if anchor is None or doc.ids is None:
+        yield from iter_elements(scope)
+        return
+    i, wanted = anchor
+    for el in doc.ids.get(wanted, ()):
+        if i == len(chain) - 1:
+            if scope is doc or _within(el, scope):
+                yield el
+        else:
+            # an anchor outside the scope still leads into it; one inside it bounds the search
+            inner = el if (scope is doc or _within(el, scope)) else scope
+            yield from iter_elements(inner)
+
+
 def select(scope: Node, selector: str) -> list:
-    """All descendant elements of ``scope`` matching ``selector``, in document order."""
+    """All descendant elements of ``scope`` matching ``selector``, in document order.
+
+    A selector naming an ``#id`` is matched only below (or at) the elements
+    with that id, found from the document's id index; others walk the scope.
+    """
     alternatives = compile_selector(selector)
-    memo: dict = {}
-    return [
-        el
-        for el in iter_elements(scope)
-        if any(_chain_ok(el, chain, len(chain) - 1, memo) for chain in alternatives)
-    ]
+    found: dict = {}
+    for chain in alternatives:
+        memo: dict = {}  # per alternative: positions of different chains differ
+        last = len(chain) - 1
+        for el in _candidates(scope, chain):
+            if el.seq not in found and _chain_ok(el, chain, last, memo):
+                found[el.seq] = el
+    return [found[k] for k in sorted(found)]

@@ -91,3 +91,31 @@ def test_left_joins_keep_rows(spark, sf001):
 
     listing = jobs.emag_listing_stage(spark, sf001)
     assert jobs.emag_detail_stage(spark, sf001).count() == listing.count()
+
+
+def _walk_select(scope, selector):
+    """Plain full walk: every descendant element checked against every alternative."""
+    alternatives = H.compile_selector(selector)
+    return [el for el in H.iter_elements(scope) if any(H._chain_ok(el, c, len(c) - 1, {}) for c in alternatives)]
+
+
+SELECTORS = [
+    "#productTitle", "#corePrice_feature_div>div>div>span>span", "table#productDetails_detailBullets_sections1 td",
+    "#a li", "#a #b span", "div #b", "li, #a span", "#missing li", "span", "#b", "#a > span, #b span",
+]
+EDGE_PAGES = [
+    '<div id="a"><ul><li>1</li><li>2<div id="a"><li>3</li></div></li></ul></div><div id="a"><span>x</span></div>',
+    '<div id="b"><span>1</span></div><section><div id="b"><p><span>2</span></p></div></section>',
+    '<div id="a"><div id="b"><span>in</span></div></div><div id="b"><span>out</span></div>',
+    '<p id="a">unclosed <span>one<div id="b"><span>two',
+]
+
+
+def test_indexed_selection_equals_full_walk(spark, sf001):
+    htmls = [r.html for r in T.read_captures(spark, sf001).filter(F.col("url").contains("/dp/")).select("html").limit(200).collect()]
+    for html in htmls + EDGE_PAGES:
+        root = H.parse(html)
+        scopes = [root] + [el for el in H.iter_elements(root) if el.tag in ("div", "ul")][:5]
+        for scope in scopes:
+            for sel in SELECTORS:
+                assert [e.seq for e in H.select(scope, sel)] == [e.seq for e in _walk_select(scope, sel)], (sel, html[:80])
