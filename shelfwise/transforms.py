@@ -10,9 +10,10 @@ Where older workbooks were produced with lossy number reading, ``compat=True``
 reproduces those values instead: the first run of ``\\d+(?:,\\d+)*`` for
 counts and amounts (``1.234`` reviews -> 1, ``cena 1 299,00`` -> 1.0), the
 leading ``\\d+(?:,\\d+)?`` for star ratings (``4.5 out of 5`` -> 4.0), the
-third word after ``Visit the`` for brands, the Polish
-``(\\d+) ocen(y|i)? i (\\d+) recenz(ji|je)`` for rating counts, and raw text
-for monthly purchases.
+third word after ``Visit the`` for brands, and the Polish
+``(\\d+) ocen(y|i)? i (\\d+) recenz(ji|je)`` for rating counts.  Where the older
+reading failed outright (a rank grouped with ``.``), both modes give the
+corrected value.
 """
 
 from __future__ import annotations
@@ -87,12 +88,20 @@ def read_image_files(spark: SparkSession, folder: str, glob: str = "*") -> DataF
 # ------------------------------------------------------------------ column clean-up
 
 
-def with_purchase_count(df: DataFrame, rule: str = "digits", text: str = "purchase_text", out: str = "purchase_count") -> DataFrame:
-    """``digits``: first number (space-grouped digits joined); ``token``: first word if all digits; else 0."""
-    col = F.col(text)
-    value = allegro.purchase_count(col) if rule == "digits" else allegro.purchase_count_first_token(col)
+def with_purchase_count(
+    df: DataFrame, rule: str = "digits", text: str = "purchase_text", out: str = "purchase_count", compat: bool = False
+) -> DataFrame:
+    """``digits``: first number (space-grouped digits joined; ``compat``: first digit run only);
+    ``token``: first word if it is all digits.  0 when there is none."""
     if rule not in ("digits", "token"):
         raise ValueError(f"unknown rule {rule!r}")
+    col = F.col(text)
+    if rule == "token":
+        value = allegro.purchase_count_first_token(col)
+    elif compat:
+        value = F.coalesce(_found(col, r"(\d+)").try_cast("long"), F.lit(0).cast("long"))
+    else:
+        value = allegro.purchase_count(col)
     return df.withColumn(out, value)
 
 
@@ -175,8 +184,8 @@ def with_sales_rank(df: DataFrame, text: str = "rank_raw", compat: bool = False)
     line = ustrip(F.substring_index(F.col(text), "(", 1))
     pattern = RANK_LINE_COMPAT if compat else amazon.RANK_LINE
     ok = line.rlike(pattern)
-    number = F.regexp_extract(line, pattern, 1)
-    rank = F.regexp_replace(number, ",", "").try_cast("long") if compat else N.digits_only(number).try_cast("long")
+    # a grouped rank the older reading could not convert ("1.234") reads as its digits in both modes
+    rank = N.digits_only(F.regexp_extract(line, pattern, 1)).try_cast("long")
     return df.withColumn("bsr_rank", F.when(ok, rank)).withColumn("category", F.when(ok, F.regexp_extract(line, pattern, 2)))
 
 
@@ -210,10 +219,9 @@ def with_fulfilment(df: DataFrame, text: str = "fulfiller_raw") -> DataFrame:
     return df.withColumn("fulfilment", F.when(F.coalesce(F.col(text), F.lit("")).contains("Amazon"), F.lit("FBA")).otherwise(F.lit("FBM")))
 
 
-def with_monthly_purchases(df: DataFrame, text: str = "bought_raw", compat: bool = False) -> DataFrame:
-    """First integer, x1000 when K/k follows or when it is 1-49; ``compat`` keeps the text."""
-    value = F.col(text) if compat else amazon.monthly_purchases(F.col(text))
-    return df.withColumn("bought_past_month", value)
+def with_monthly_purchases(df: DataFrame, text: str = "bought_raw") -> DataFrame:
+    """First integer, x1000 when K/k follows or when it is 1-49 (the older reading failed on these texts)."""
+    return df.withColumn("bought_past_month", amazon.monthly_purchases(F.col(text)))
 
 
 def with_price(df: DataFrame, text: str = "price_text", compat: bool = False) -> DataFrame:

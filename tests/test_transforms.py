@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise import transforms as X
@@ -44,7 +46,7 @@ def test_amounts_brand_rank(spark):
     r = _one(spark, "rank_raw string", ("Nr. 1.234 in Küche (Siehe Top 100)",), X.with_sales_rank)
     assert (r.bsr_rank, r.category) == (1234, "Küche")
     r = _one(spark, "rank_raw string", ("Nr. 1.234 in Küche (Siehe Top 100)",), lambda d: X.with_sales_rank(d, compat=True))
-    assert r.bsr_rank is None
+    assert (r.bsr_rank, r.category) == (1234, "Küche")
 
 
 def test_prices_purchases_and_odd_text(spark):
@@ -93,3 +95,59 @@ def test_seed_sheets_and_image_files(spark, scratch):
         f.write(b"\xff\xd8\xff\xe0made-up image bytes")
     files = X.read_image_files(spark, f"{scratch}/img").collect()
     assert len(files) == 1 and bytes(files[0].content).startswith(b"\xff\xd8\xff")
+
+
+# (transform, input column, input, older reading, corrected reading); made-up page texts
+GOLDEN = [
+    ("purchase", "purchase_text", "100+ osób", 100, 100),
+    ("purchase", "purchase_text", "1 234 osoby", 1, 1234),
+    ("purchase", "purchase_text", "nikt nie licytuje", 0, 0),
+    ("purchase", "purchase_text", None, 0, 0),
+    ("counts", "rating_comments", "25 ocen i 7 recenzji", (25, 7), (25, 7)),
+    ("counts", "rating_comments", "3 oceny", (3, 0), (3, 0)),
+    ("counts", "rating_comments", "1 ocena i 1 recenzja", (1, 0), (1, 1)),
+    ("counts", "rating_comments", "brak", (0, 0), (0, 0)),
+    ("amount", "price_label", "cena 49,99 zł", Decimal("49.99"), Decimal("49.99")),
+    ("amount", "price_label", "cena 1 299,00 zł", Decimal("1.00"), Decimal("1299.00")),
+    ("reviews", "reviews_raw", "1,234 ratings", 1234, 1234),
+    ("reviews", "reviews_raw", "1.234 Bewertungen", 1, 1234),
+    ("stars", "rating_raw", "4,5 von 5", 4.5, 4.5),
+    ("stars", "rating_raw", "4.5 out of 5", 4.0, 4.5),
+    ("brand", "brand_raw", "Visit the Blue Bolt Store", "Blue", "Blue Bolt"),
+    ("brand", "brand_raw", "Marke: Acme", "Marke: Acme", "Marke: Acme"),
+    ("rank", "rank_raw", "#1,234 in Toys (See Top 100)", (1234, "Toys"), (1234, "Toys")),
+    ("rank", "rank_raw", "Nr. 1.234 in Spielzeug", (1234, "Spielzeug"), (1234, "Spielzeug")),
+    ("rank", "rank_raw", "#1234 in Toys", (None, None), (None, None)),
+    ("bought", "bought_raw", "2K+ bought", 2000, 2000),
+    ("bought", "bought_raw", "300+ bought", 300, 300),
+]
+
+
+def _apply(kind, df, compat):
+    if kind == "purchase":
+        r = X.with_purchase_count(df, compat=compat).first()
+        return r.purchase_count
+    if kind == "counts":
+        r = X.with_rating_counts(df, compat=compat).first()
+        return (r.rating_count, r.review_count)
+    if kind == "amount":
+        return X.with_allegro_amounts(df.withColumn("rating_text", F.lit(None).cast("string")), compat=compat).first().price
+    if kind == "reviews":
+        return X.with_review_count(df, compat=compat).first().review_count
+    if kind == "stars":
+        return X.with_star_rating(df, compat=compat).first().rating
+    if kind == "brand":
+        return X.with_brand(df, compat=compat).first().brand
+    if kind == "rank":
+        r = X.with_sales_rank(df, compat=compat).first()
+        return (r.bsr_rank, r.category)
+    if kind == "bought":
+        return X.with_monthly_purchases(df).first().bought_past_month
+    raise AssertionError(kind)
+
+
+@pytest.mark.parametrize("kind,col,text,older,corrected", GOLDEN)
+def test_golden_values_in_both_readings(spark, kind, col, text, older, corrected):
+    df = spark.createDataFrame([(text,)], f"{col} string")
+    assert _apply(kind, df, compat=True) == older
+    assert _apply(kind, df, compat=False) == corrected
