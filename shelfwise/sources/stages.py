@@ -68,7 +68,8 @@ def read_stage(
     """Read a stage folder, keeping each row's file of origin in ``source_file``.
 
     ``file_glob`` restricts the files read (``*.parquet``); partition columns
-    are discovered from the folder names.  Marker rows are dropped.
+    are discovered from the folder names.  Marker rows and rows of editor
+    lock files (``~$...``) are dropped.
     """
     reader = spark.read.format(fmt)
     if schema is not None:
@@ -79,6 +80,8 @@ def read_stage(
         reader = reader.option("pathGlobFilter", file_glob)
     df = reader.load(path)
     df = df.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+    # editor lock files ("~$name") sit beside the data files and are never data
+    df = df.filter(~F.col("_metadata.file_name").startswith("~$"))
     if MARKER in df.columns:
         if not keep_markers:
             df = df.filter(~F.coalesce(F.col(MARKER), F.lit(False)))

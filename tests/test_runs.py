@@ -91,3 +91,15 @@ def test_other_outputs(spark, sf001, scratch):
     runs.run_seed_validation(spark, sf001, f"{scratch}/seed_quarantine")
     runs.run_temu_report(spark, sf001, f"{scratch}/temu")
     assert spark.read.parquet(f"{scratch}/temu").count() == jobs.temu_bestseller_report(spark, sf001).count()
+
+
+def test_read_stage_skips_lock_files_and_keeps_file_of_origin(spark, scratch):
+    import shutil
+
+    path = f"{scratch}/stage"
+    spark.createDataFrame([("k", 1)], "keyword string, n int").coalesce(1).write.parquet(path)
+    data = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
+    # a made-up editor lock file: a copy of a data file under a lock-file name
+    shutil.copy(f"{path}/{data}", f"{path}/~$locked.parquet")
+    rows = read_stage(spark, path).collect()
+    assert len(rows) == 1 and rows[0][SOURCE_FILE].endswith(data)
