@@ -43,7 +43,8 @@ def write_stage(
     rows (seeds without hits).  ``sort_by`` orders rows inside each file.
     """
     out = with_empty_partitions(df, partitions, by) if partitions is not None else df
-    out = out.repartition(*[F.col(c) for c in by])
+    # few files per output partition; AQE splits a hot partition (one keyword) over several tasks
+    out = out.hint("rebalance", *by)
     if sort_by:
         out = out.sortWithinPartitions(*by, *sort_by)
     writer = (
