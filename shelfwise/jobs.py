@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import pages
 from shelfwise.functions.labels import to_labels
 from shelfwise.plans import allegro, amazon, analytics, custom, emag, incremental, matching, models, quality, seeds, temu
-from shelfwise.session import scratch_path
+from shelfwise.session import ensure_checkpoint_dir, scratch_path
 from shelfwise.streaming import captures as SC
 from shelfwise.streaming import products as SP
 from shelfwise.sources import tables as T
@@ -329,11 +329,13 @@ def product_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_demand_model(spark: SparkSession, root: str) -> DataFrame:
     """Estimated monthly purchases of the product pages that show none."""
+    ensure_checkpoint_dir(spark)
     return models.estimate_monthly_purchases(amazon.amazon_product_details(T.read_captures(spark, root)).checkpoint())
 
 
 def category_from_title(spark: SparkSession, root: str) -> DataFrame:
     """Predicted category of the product pages whose rank line names none."""
+    ensure_checkpoint_dir(spark)
     return models.predict_categories(amazon.amazon_product_details(T.read_captures(spark, root)).checkpoint())
 
 

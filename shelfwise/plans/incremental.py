@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from shelfwise import schemas
 from shelfwise.operators.pages import latest_per_key, one_row_per
 from shelfwise.plans import amazon
+from shelfwise.session import ensure_checkpoint_dir
 from shelfwise.sources import versioned as V
 
 SNAPSHOT_KEY = ["site", "product_id"]
@@ -143,6 +144,7 @@ def resume_detail_stage(
     The work list (hits not yet present) is checkpointed once, then each
     country's rows are parsed, joined and appended as one committed job.
     """
+    ensure_checkpoint_dir(spark)
     hits = amazon.amazon_search_stage(terms, captures, pages)
     present = read_enriched(spark, target).select(*RESUME_KEY)
     pending = hits.join(present, RESUME_KEY, "left_anti").checkpoint()
