@@ -2,15 +2,16 @@
 resumable enrichment stage.
 
 **Product snapshot.** One current row per (site, product_id), merged from
-batches of captures.  The snapshot is a versioned table
-(:mod:`shelfwise.sources.versioned`): merge ``n`` reads version ``n - 1``,
-combines it with the batch's parsed pages and writes version ``n``.  A
-ledger of (key, capture_id) pairs, one partition per version, makes the
-capture counts exact: a pair already in an older version is not counted
-again, so applying a batch twice, or retrying a failed merge, changes
-nothing.  The newest capture of a key wins by (captured_at, capture_id),
-whatever order batches arrive in; a key whose newest page is delisted
-keeps that page as a tombstone and is hidden from readers.
+batches of captures into versioned tables (:mod:`shelfwise.sources.versioned`).
+Merge ``n`` writes only the batch's newest row per key as delta ``n``;
+readers combine the newest compacted base with the deltas after it, and a
+new base is written every few deltas.  A ledger of (key, capture_id)
+pairs, one partition per version, makes the capture counts exact: a pair
+already in an older version is not counted again, so applying a batch
+twice, or retrying a failed merge (which rewrites its own version),
+changes nothing.  The newest capture of a key wins by (captured_at,
+capture_id), whatever order batches arrive in; a key whose newest page is
+delisted keeps that page as a tombstone and is hidden from readers.
 
 **Resumable enrichment.** The enriched Amazon hit table is its own progress
 record: a restart computes the hits, removes those already present by their
@@ -66,19 +67,55 @@ LEDGER_SCHEMA = T.StructType(
 _PAYLOAD = ["url", "capture_id", "captured_at", "delisted", "title", "price", "rating", "review_count", "bsr_rank", "category"]
 
 
-def _paths(target: str) -> tuple[str, str]:
+COMPACT_EVERY = 16
+
+
+def _paths(target: str) -> tuple[str, str, str]:
     root = target.rstrip("/")
-    return f"{root}/snapshot", f"{root}/ledger"
+    return f"{root}/deltas", f"{root}/bases", f"{root}/ledger"
+
+
+def _combine(rows: DataFrame) -> DataFrame:
+    """Per key: the newest capture's row, the earliest first_seen and the summed capture counts."""
+    order = F.struct("captured_at", "capture_id")
+    merged = rows.groupBy(*SNAPSHOT_KEY).agg(
+        F.max_by(F.struct(*_PAYLOAD), order).alias("_row"),
+        F.min("first_seen").alias("first_seen"),
+        F.sum("capture_count").alias("capture_count"),
+    )
+    return merged.select(
+        *SNAPSHOT_KEY, *[F.col(f"_row.{c}").alias(c) for c in _PAYLOAD], "first_seen", "capture_count"
+    ).select(*SNAPSHOT_SCHEMA.fieldNames())
+
+
+def _stored_rows(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
+    """The newest base (older than ``before``) and every delta after it, not yet combined."""
+    deltas_path, bases_path, _ = _paths(target)
+    base = V.latest_version(spark, bases_path, before)
+    rows = V.read_version(spark, bases_path, base, SNAPSHOT_SCHEMA) if base is not None else spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    for version in V.list_versions(spark, deltas_path):
+        if (base is None or version > base) and (before is None or version < before):
+            rows = rows.unionByName(V.read_version(spark, deltas_path, version, SNAPSHOT_SCHEMA))
+    return rows
 
 
-def merge_product_snapshot(spark: SparkSession, target: str, captures: DataFrame) -> int:
+def _next_version(spark: SparkSession, target: str) -> int:
+    deltas_path, bases_path, _ = _paths(target)
+    return max(V.latest_version(spark, deltas_path) or 0, V.latest_version(spark, bases_path) or 0) + 1
+
+
+def merge_product_snapshot(spark: SparkSession, target: str, captures: DataFrame, compact_every: int = COMPACT_EVERY) -> int:
     """Merge the Amazon product pages among ``captures`` into the snapshot at ``target``.
 
-    Returns the version written.  Every usable capture is parsed once; HTML
-    is dropped by the parse, before any shuffle.
+    Writes the batch's newest row per key, with its new-capture counts, as
+    delta version ``n`` (merge on read: the cost is the batch, not the
+    table).  Every ``compact_every`` deltas the combined table is written
+    as a base, which readers start from.  Returns the version written.
+    Every usable capture is parsed once; HTML is dropped by the parse,
+    before any shuffle.
     """
-    snapshot_path, ledger_path = _paths(target)
-    version = (V.latest_version(spark, snapshot_path) or 0) + 1
+    deltas_path, bases_path, ledger_path = _paths(target)
+    version = _next_version(spark, target)
     parsed = amazon.typed_details(amazon.detail_captures(captures)).select(*SNAPSHOT_KEY, *_PAYLOAD)
 
     pairs = one_row_per(parsed.select(*SNAPSHOT_KEY, "capture_id", "captured_at"), [*SNAPSHOT_KEY, "capture_id"])
@@ -90,29 +127,28 @@ def merge_product_snapshot(spark: SparkSession, target: str, captures: DataFrame
     )
 
     newest = latest_per_key(parsed, SNAPSHOT_KEY)
-    batch_rows = newest.join(increments, SNAPSHOT_KEY, "left").select(
+    delta = newest.join(increments, SNAPSHOT_KEY, "left").select(
         *SNAPSHOT_KEY, *_PAYLOAD, "first_seen", F.coalesce("capture_count", F.lit(0).cast("long")).alias("capture_count")
     )
-    previous = V.read_latest(spark, snapshot_path, SNAPSHOT_SCHEMA, before=version)
-    both = previous.select(*batch_rows.columns).unionByName(batch_rows)
-    order = F.struct("captured_at", "capture_id")
-    merged = both.groupBy(*SNAPSHOT_KEY).agg(
-        F.max_by(F.struct(*_PAYLOAD), order).alias("_row"),
-        F.min("first_seen").alias("first_seen"),
-        F.sum("capture_count").alias("capture_count"),
-    )
-    out = merged.select(
-        *SNAPSHOT_KEY, *[F.col(f"_row.{c}").alias(c) for c in _PAYLOAD], "first_seen", "capture_count"
-    ).select(*SNAPSHOT_SCHEMA.fieldNames())
-    V.write_version(out, snapshot_path, version)
+    V.write_version(delta.select(*SNAPSHOT_SCHEMA.fieldNames()), deltas_path, version)
+
+    base = V.latest_version(spark, bases_path) or 0
+    if len([v for v in V.list_versions(spark, deltas_path) if v > base]) >= compact_every:
+        compact_product_snapshot(spark, target)
+    return version
+
+
+def compact_product_snapshot(spark: SparkSession, target: str) -> int:
+    """Write the combined snapshot as a new base version; readers then skip the older deltas."""
+    _, bases_path, _ = _paths(target)
+    version = _next_version(spark, target)
+    V.write_version(_combine(_stored_rows(spark, target, before=version)), bases_path, version)
     return version
 
 
 def read_product_snapshot(spark: SparkSession, target: str) -> DataFrame:
-    """Current rows of the snapshot: newest version, delisted tombstones hidden."""
-    snapshot_path, _ = _paths(target)
-    rows = V.read_latest(spark, snapshot_path, SNAPSHOT_SCHEMA)
-    return rows.filter(~F.col("delisted")).select(*SNAPSHOT_COLUMNS)
+    """Current rows of the snapshot, delisted tombstones hidden."""
+    return _combine(_stored_rows(spark, target)).filter(~F.col("delisted")).select(*SNAPSHOT_COLUMNS)
 
 
 # ------------------------------------------------------------------ resumable enrichment

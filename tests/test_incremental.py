@@ -23,12 +23,15 @@ def test_snapshot_is_independent_of_batches_and_idempotent(spark, sf001, scratch
     captures = T.read_captures(spark, sf001)
     month = F.month("ingested_at")
     batches = [captures.filter(month >= 5), captures.filter(month == 4), captures.filter(month <= 3)]
-    target = f"{scratch}/snap"
-    for batch in batches + [batches[1]]:
-        incremental.merge_product_snapshot(spark, target, batch)
-    got = spark_rows(incremental.read_product_snapshot(spark, target))
     want = spark_rows(_expected_snapshot(spark, captures))
-    assert got == want, diff(got, want)
+    for compact_every in (16, 2):
+        target = f"{scratch}/snap{compact_every}"
+        for batch in batches + [batches[1]]:
+            incremental.merge_product_snapshot(spark, target, batch, compact_every=compact_every)
+        got = spark_rows(incremental.read_product_snapshot(spark, target))
+        assert got == want, diff(got, want)
+    incremental.compact_product_snapshot(spark, target)
+    assert spark_rows(incremental.read_product_snapshot(spark, target)) == want
 
 
 def test_snapshot_on_odd_rows(spark, odd_dir, scratch):
