@@ -440,3 +440,10 @@ def price_change_alerts(spark: SparkSession, root: str, target: str | None = Non
     target = target or scratch_path(spark, "price_alerts")
     SP.maintain_price_alerts(spark, T.table_path(root, "page_captures"), target, threshold_pct)
     return SP.read_price_alerts(spark, target)
+
+
+def allegro_price_alerts(spark: SparkSession, root: str, target: str | None = None, threshold_pct: float = 20.0) -> DataFrame:
+    """Stream the capture files and keep alerts of Allegro offer price moves of at least 20 percent."""
+    target = target or scratch_path(spark, "allegro_price_alerts")
+    SP.maintain_price_alerts(spark, T.table_path(root, "page_captures"), target, threshold_pct, priced_rows=SP.allegro_priced)
+    return SP.read_price_alerts(spark, target)

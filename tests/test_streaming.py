@@ -108,3 +108,47 @@ def test_price_alerts(spark, sf001, scratch, arrivals):
 
 def test_jobs_over_whole_table(spark, sf0001):
     assert jobs.capture_counts_hourly(spark, sf0001).count() > 0
+
+
+def test_allegro_price_alerts_with_late_captures(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from shelfwise.plans import allegro
+
+    # made-up offer pages: prices move, one capture arrives late, one is delivered twice
+    def page(price):
+        return f'<html><body><div aria-label="cena {price} zł"></div></body></html>'
+
+    t0 = dt.datetime(2026, 3, 1)
+    offers = ["https://allegro.pl/oferta/kubek-1", "https://allegro.pl/oferta/lampa-2"]
+    prices = [["10,00", "13,00", "12,50", "20,00"], ["100,00", "100,00", "79,00", "99,00"]]
+    rows = []
+    for o, (url, series) in enumerate(zip(offers, prices)):
+        for i, price in enumerate(series):
+            captured = t0 + dt.timedelta(days=i)
+            late = i == 1
+            ingested = captured + dt.timedelta(days=10 if late else 0, seconds=5)
+            rows.append((o * 100 + i, url, captured, ingested, 200, page(price)))
+    rows.sort(key=lambda r: r[3])
+    schema = pa.schema([("capture_id", pa.int64()), ("url", pa.string()), ("captured_at", pa.timestamp("us", tz="UTC")),
+                        ("ingested_at", pa.timestamp("us", tz="UTC")), ("http_status", pa.int32()), ("html", pa.string())])
+    source = f"{scratch}/in"
+    os.makedirs(source)
+    target = f"{scratch}/out"
+    for i in range(0, len(rows), 3):
+        part = rows[i:i + 3]
+        cols = list(zip(*part))
+        table = pa.table([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema)
+        pq.write_table(table, f"{source}/part-{i:03d}.parquet")
+        SP.maintain_price_alerts(spark, source, target, 20.0, priced_rows=SP.allegro_priced)
+    pq.write_table(pq.read_table(f"{source}/part-000.parquet"), f"{source}/part-redelivered.parquet")
+    SP.maintain_price_alerts(spark, source, target, 20.0, priced_rows=SP.allegro_priced)
+
+    got = spark_rows(SP.read_price_alerts(spark, target))
+    captures = spark.read.schema(T.schemas.PAGE_CAPTURES).parquet(source)
+    history = allegro.allegro_price_history(captures)
+    want = spark_rows(history.filter(F.abs("change_pct") >= 20))
+    assert got == want, diff(got, want)
+    assert sum(want.values()) == 4
