@@ -29,10 +29,12 @@ from shelfwise.functions import urls as U
 from shelfwise.functions.dates import listed_text, to_listed_date
 from shelfwise.functions.labels import from_labels, to_labels
 from shelfwise.functions.text import ustrip
+from shelfwise.operators.images import with_image_status
 from shelfwise.plans import allegro, amazon
 
 __all__ = [
     "read_keywords", "read_keyword_markets", "read_image_files",
+    "with_marketplace", "with_product_link", "attach_pages", "enrich", "attach_images",
     "with_purchase_count", "with_rating_counts", "with_allegro_amounts", "with_shop", "with_product_id",
     "with_absolute_url", "with_review_count", "with_star_rating", "with_brand", "with_sales_rank",
     "with_breadcrumb_category", "with_listed_text", "with_listed_date", "with_variant_count", "with_fulfilment",
@@ -263,6 +265,44 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# ------------------------------------------------------------------ requests and joins
+
+
+def with_marketplace(df: DataFrame, country: str = "country", out: str = "site") -> DataFrame:
+    """Amazon site of a country code: ``US`` .com, ``UK`` .co.uk, otherwise ``amazon.`` + the lower-cased code."""
+    return df.withColumn(out, U.amazon_site(F.col(country)))
+
+
+def with_product_link(df: DataFrame, site: str = "site", product_id: str = "product_id", out: str = "url") -> DataFrame:
+    """``{site}/dp/{product_id}``."""
+    return df.withColumn(out, U.product_link(F.col(site), F.col(product_id)))
+
+
+def attach_pages(requests: DataFrame, pages: DataFrame, url: str = "url") -> DataFrame:
+    """Give each request its current page (inner join on the URL); requests without a page drop out.
+
+    ``pages`` must hold one row per URL (see :func:`shelfwise.operators.pages.current_pages`).
+    """
+    return requests.join(pages, url)
+
+
+def enrich(listings: DataFrame, details: DataFrame, how: str = "left", url: str = "url") -> DataFrame:
+    """Add detail fields to each listing row by URL; detail columns win a name clash.
+
+    ``details`` must hold one row per URL, so every listing row keeps exactly
+    one row (``left``) or drops out when it has no details (``inner``).
+    """
+    if how not in ("left", "inner"):
+        raise ValueError(f"unknown join {how!r}")
+    clash = [c for c in listings.columns if c in details.columns and c != url]
+    return listings.drop(*clash).join(details, url, how)
+
+
+def attach_images(rows: DataFrame, fetches: DataFrame, url: str = "image_url") -> DataFrame:
+    """Add each row's image status (no_url, missing, corrupt, ok) from the latest successful fetch."""
+    return with_image_status(rows, fetches, url)
+
+
 # ------------------------------------------------------------------ ordering and sets
 
 

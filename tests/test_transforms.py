@@ -151,3 +151,25 @@ def test_golden_values_in_both_readings(spark, kind, col, text, older, corrected
     df = spark.createDataFrame([(text,)], f"{col} string")
     assert _apply(kind, df, compat=True) == older
     assert _apply(kind, df, compat=False) == corrected
+
+
+def test_request_and_join_steps(spark):
+    seeds = spark.createDataFrame([("kettle", "US"), ("lamp", "de"), ("mug", "UK")], "keyword string, country string")
+    sites = {r.country: r.site for r in X.with_marketplace(seeds).collect()}
+    assert sites == {"US": "https://www.amazon.com", "de": "https://www.amazon.de", "UK": "https://www.amazon.co.uk"}
+    links = X.with_product_link(spark.createDataFrame([("https://www.amazon.de", "B0001")], "site string, product_id string"))
+    assert links.first().url == "https://www.amazon.de/dp/B0001"
+    listings = spark.createDataFrame([("u1", "old", 1), ("u1", "old", 2), ("u2", "x", 3)], "url string, title string, pos int")
+    details = spark.createDataFrame([("u1", "new")], "url string, title string")
+    left = sorted((r.url, r.title, r.pos) for r in X.enrich(listings, details).collect())
+    assert left == [("u1", "new", 1), ("u1", "new", 2), ("u2", None, 3)]
+    assert X.enrich(listings, details, "inner").count() == 2
+    requests = spark.createDataFrame([("p1",), ("p2",)], "url string")
+    pages = spark.createDataFrame([("p1", "<html></html>")], "url string, html string")
+    assert [r.url for r in X.attach_pages(requests, pages).collect()] == ["p1"]
+    fetches = spark.createDataFrame(
+        [("i1", None, 200, bytearray(b"\xff\xd8\xff\xe0 made-up jpeg"))], "image_url string, fetched_at timestamp, http_status int, content binary"
+    ).withColumn("fetched_at", F.current_timestamp())
+    rows = spark.createDataFrame([("i1",), ("i2",), (None,)], "image_url string")
+    status = {r.image_url: r.image_status for r in X.attach_images(rows, fetches).collect()}
+    assert status == {"i1": "ok", "i2": "missing", None: "no_url"}
