@@ -31,6 +31,7 @@ def _brute_pairs(items, threshold):
 
 
 def test_near_duplicates_on_built_titles(spark):
+    # made-up listing titles, with near copies, one-word titles and titles without letters
     items = [
         ("amazon", "a1", "Steel Kettle 1.7 L Silver"),
         ("allegro", "b1", "steel kettle 1.7 l silver"),

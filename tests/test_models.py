@@ -18,6 +18,7 @@ DETAIL_DDL = (
 
 
 def _products(n, seed=3):
+    """Made-up product rows: purchases follow the sales rank, the category follows title words."""
     rnd = random.Random(seed)
     words = {"Kitchen": ["kettle", "pan", "knife"], "Garden": ["hose", "rake", "shovel"], "Toys": ["puzzle", "doll", "blocks"]}
     filler = ["red", "set", "mini", "pro", "steel", "wood", "2x", "xl"]

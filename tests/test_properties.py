@@ -103,6 +103,7 @@ SELECTORS = [
     "#productTitle", "#corePrice_feature_div>div>div>span>span", "table#productDetails_detailBullets_sections1 td",
     "#a li", "#a #b span", "div #b", "li, #a span", "#missing li", "span", "#b", "#a > span, #b span",
 ]
+# made-up markup: repeated and nested ids, anchors outside a container, unclosed tags
 EDGE_PAGES = [
     '<div id="a"><ul><li>1</li><li>2<div id="a"><li>3</li></div></li></ul></div><div id="a"><span>x</span></div>',
     '<div id="b"><span>1</span></div><section><div id="b"><p><span>2</span></p></div></section>',
