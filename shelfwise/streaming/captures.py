@@ -23,13 +23,7 @@ from pyspark.sql import types as T
 from shelfwise.functions.text import url_host
 from shelfwise.operators.pages import is_usable
 from shelfwise.sources import versioned as V
-from shelfwise.streaming.sources import (
-    capture_stream,
-    checkpoint_of,
-    read_changelog,
-    run_until_caught_up,
-    write_changes,
-)
+from shelfwise.streaming.sources import ChangeLog, capture_stream, checkpoint_of, run_until_caught_up
 
 INGESTED_COLUMNS = ["capture_id", "url", "host", "captured_at", "ingested_at", "http_status", "usable"]
 INGESTED_SCHEMA = T.StructType(
@@ -125,14 +119,17 @@ def current_page_changes(captures: DataFrame) -> DataFrame:
 
 def maintain_current_pages(spark: SparkSession, source: str, target: str, max_files_per_trigger: int | None = None):
     stream = current_page_changes(capture_stream(spark, source, max_files_per_trigger))
-    return run_until_caught_up(
-        stream, lambda df, batch_id: write_changes(df, target, batch_id), checkpoint_of(target), output_mode="update"
-    )
+    log = current_pages_log(target)
+    return run_until_caught_up(stream, lambda df, batch_id: log.write(df, batch_id), checkpoint_of(target), output_mode="update")
+
+
+def current_pages_log(target: str) -> ChangeLog:
+    return ChangeLog(target, CURRENT_SCHEMA, ("url",))
 
 
 def read_current_pages(spark: SparkSession, target: str) -> DataFrame:
     """One row per url with a usable capture: its current capture and capture count."""
-    rows = read_changelog(spark, target, CURRENT_SCHEMA, ["url"])
+    rows = current_pages_log(target).read(spark)
     return rows.filter(F.col("capture_id").isNotNull()).select(*CURRENT_SCHEMA.fieldNames())
 
 
@@ -163,10 +160,13 @@ def hourly_count_changes(captures: DataFrame) -> DataFrame:
 
 def maintain_hourly_counts(spark: SparkSession, source: str, target: str, max_files_per_trigger: int | None = None):
     stream = hourly_count_changes(capture_stream(spark, source, max_files_per_trigger))
-    return run_until_caught_up(
-        stream, lambda df, batch_id: write_changes(df, target, batch_id), checkpoint_of(target), output_mode="update"
-    )
+    log = hourly_counts_log(target)
+    return run_until_caught_up(stream, lambda df, batch_id: log.write(df, batch_id), checkpoint_of(target), output_mode="update")
+
+
+def hourly_counts_log(target: str) -> ChangeLog:
+    return ChangeLog(target, HOURLY_SCHEMA, ("host", "window_start"))
 
 
 def read_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
-    return read_changelog(spark, target, HOURLY_SCHEMA, ["host", "window_start"]).select(*HOURLY_SCHEMA.fieldNames())
+    return hourly_counts_log(target).read(spark)

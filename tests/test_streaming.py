@@ -152,3 +152,23 @@ def test_allegro_price_alerts_with_late_captures(spark, scratch):
     want = spark_rows(history.filter(F.abs("change_pct") >= 20))
     assert got == want, diff(got, want)
     assert sum(want.values()) == 4
+
+
+def test_change_log_merges_replays_and_compacts(spark, scratch):
+    from pyspark.sql import types as TT
+
+    from shelfwise.streaming.sources import ChangeLog
+
+    schema = TT.StructType([TT.StructField("k", TT.StringType()), TT.StructField("n", TT.LongType())])
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5), ("c", 2)], [("a", 3)]]
+    for every in (2, 100):
+        log = ChangeLog(f"{scratch}/log{every}", schema, ("k",), compact_every=every)
+        for i, rows in enumerate(batches):
+            log.write(spark.createDataFrame(rows, schema), i)
+            if i == 2:
+                log.write(spark.createDataFrame(rows, schema), i)  # a replayed batch
+        assert sorted(log.read(spark).collect()) == [("a", 3), ("b", 5), ("c", 2)]
+    ordered = ChangeLog(f"{scratch}/ordered", schema, ("k",), order=("n",), compact_every=2)
+    for i, rows in enumerate([[("a", 5)], [("a", 2)], [("a", 4)]]):
+        ordered.write(spark.createDataFrame(rows, schema), i)
+    assert ordered.read(spark).collect() == [("a", 5)]
