@@ -10,11 +10,9 @@ from shelfwise.plans.oracle import oracle_queries
 
 TABLES = ["search_terms", "bestseller_categories", "page_captures", "image_fetches", "legacy_sheet_rows"]
 SQL = oracle_queries()
-# Queries that depend on the time they run at.
-TIME_DEPENDENT = {"stale_captures"}
 
 
-@pytest.mark.parametrize("name", sorted(n for n in SQL if n not in TIME_DEPENDENT))
+@pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_query_matches_sql(spark, data_dir, name, tables):
     root = f"{data_dir}/{tables}"
