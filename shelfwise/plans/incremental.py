@@ -16,9 +16,10 @@ delisted keeps that page as a tombstone and is hidden from readers.
 **Resumable enrichment.** The enriched Amazon hit table is its own progress
 record: a restart computes the hits, removes those already present by their
 identity (keyword, country, page_no, pos) and appends the rest one country
-at a time.  Each append commits as one job, and a row is identified by its
-key, so a stop at any point followed by any number of restarts ends with
-every hit exactly once.
+at a time, in the stage's layout (``country=``/``keyword=`` folders).  Each
+append commits as one job, and a row is identified by its key, so a stop
+at any point followed by any number of restarts ends with every hit
+exactly once.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from shelfwise.operators.pages import latest_per_key, one_row_per
 from shelfwise.plans import amazon
 from shelfwise.session import ensure_checkpoint_dir
 from shelfwise.sources import versioned as V
+from shelfwise.sources.stages import MARKER, read_stage
 
 SNAPSHOT_KEY = ["site", "product_id"]
 SNAPSHOT_COLUMNS = [
@@ -165,11 +167,16 @@ def _stage_schema(spark: SparkSession) -> T.StructType:
 
 
 def read_enriched(spark: SparkSession, target: str) -> DataFrame:
-    """The enriched hit table at ``target`` (empty if nothing was written yet)."""
+    """The enriched hit table at ``target`` (empty if nothing was written yet).
+
+    Read like any stored stage: declared column types, partition folders
+    ``country=``/``keyword=``, marker rows of empty partitions dropped.
+    """
     schema = _stage_schema(spark)
-    if not V.path_exists(spark, target):
+    if not V.has_data_files(spark, target):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(target).select(*STAGE_COLUMNS)
+    stored = T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType())])
+    return read_stage(spark, target, schema=stored).select(*STAGE_COLUMNS)
 
 
 def resume_detail_stage(
@@ -190,5 +197,6 @@ def resume_detail_stage(
         batch = pending.filter(F.col("country") == country)
         details = amazon.amazon_product_details(captures, urls=batch)
         rows = amazon.enrich_hits(batch, details)
-        rows.write.mode("append").partitionBy("country").parquet(target)
+        # the stage's own layout, so a target first written by the stage job can be completed
+        rows.hint("rebalance", "country", "keyword").write.mode("append").partitionBy("country", "keyword").parquet(target)
     return countries

@@ -9,6 +9,7 @@ from shelfwise import jobs
 from shelfwise.functions.labels import from_labels, to_labels
 from shelfwise.plans import allegro, amazon, custom, incremental
 from shelfwise.sources import tables as T
+from shelfwise.sources.stages import write_stage
 
 
 def _expected_snapshot(spark, captures):
@@ -48,8 +49,8 @@ def test_resume_after_interruption_adds_exactly_the_missing_rows(spark, sf001, s
     terms, captures = T.read_search_terms(spark, sf001), T.read_captures(spark, sf001)
     stage = amazon.amazon_detail_stage(terms, captures)
     target = f"{scratch}/enriched"
-    # an earlier run that stopped after writing part of the rows
-    stage.filter(F.col("page_no") <= 3).write.partitionBy("country").parquet(target)
+    # an earlier run of the stage job that stopped after writing part of the rows
+    write_stage(stage.filter(F.col("page_no") <= 3), target, ["country", "keyword"], partitions=stage.select("country", "keyword"))
     incremental.resume_detail_stage(spark, terms, captures, target)
     incremental.resume_detail_stage(spark, terms, captures, target)
     got = spark_rows(incremental.read_enriched(spark, target))
