@@ -103,3 +103,24 @@ def test_read_stage_skips_lock_files_and_keeps_file_of_origin(spark, scratch):
     shutil.copy(f"{path}/{data}", f"{path}/~$locked.parquet")
     rows = read_stage(spark, path).collect()
     assert len(rows) == 1 and rows[0][SOURCE_FILE].endswith(data)
+
+
+def test_rerun_replaces_only_written_partitions(spark, sf001, scratch):
+    from shelfwise.plans import allegro
+    from shelfwise.sources import tables as T
+    from shelfwise.sources.stages import write_stage
+
+    terms, captures = T.read_search_terms(spark, sf001), T.read_captures(spark, sf001)
+    cards = allegro.allegro_listing_stage(terms, captures)
+    keywords = sorted(r.keyword for r in cards.select("keyword").distinct().collect())
+    assert len(keywords) >= 2
+    first, rest = keywords[:1], keywords[1:]
+    path = f"{scratch}/listing"
+    write_stage(cards, path, ["keyword"])
+    # a later run for one keyword finds only its first page: that keyword's partition is replaced whole
+    fewer = cards.filter(F.col("keyword").isin(first) & (F.col("page_no") == 1))
+    write_stage(fewer, path, ["keyword"])
+    stored = read_stage(spark, path).drop(SOURCE_FILE)
+    cols = cards.columns
+    assert spark_rows(stored.filter(F.col("keyword").isin(first)), cols) == spark_rows(fewer, cols)
+    assert spark_rows(stored.filter(F.col("keyword").isin(rest)), cols) == spark_rows(cards.filter(F.col("keyword").isin(rest)), cols)
