@@ -58,14 +58,16 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     """Spread rows over every core when the scan gives fewer splits than cores.
 
     Page parsing is Python work per row, so a table stored in a few large
-    row groups would otherwise be parsed by a few tasks.  A large input has
-    many more splits than cores and is left as read (no shuffle).  Call it
-    on a plain scan: finding the split count plans, but runs, nothing.
+    row groups would otherwise be parsed by a few tasks.  Rows are spread
+    only when at least three quarters of the cores would sit idle; a large
+    input has many more splits than cores and is left as read (no shuffle
+    of its HTML).  Call it on a plain scan: finding the split count plans,
+    but runs, nothing.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    if df.rdd.getNumPartitions() * 4 <= cores:
         return df.repartition(cores)
     return df
 
