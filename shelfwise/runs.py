@@ -153,6 +153,14 @@ def run_allegro_legacy_report(spark: SparkSession, root: str, out: str, quaranti
         allegro.sheet_quarantine(allegro.legacy_sheet_audit(rows)).write.mode("overwrite").parquet(quarantine_path)
 
 
+def run_legacy_sheet_audit(spark: SparkSession, root: str, audit_path: str, quarantine_path: str) -> None:
+    """Write the shape audit of every older workbook, and quarantine lock files and sheets without a header."""
+    audit = allegro.legacy_sheet_audit(T.read_sheet_rows(spark, root))
+    audit.write.mode("overwrite").parquet(audit_path)
+    stored = spark.read.parquet(audit_path)
+    allegro.sheet_quarantine(stored).write.mode("overwrite").parquet(quarantine_path)
+
+
 # ------------------------------------------------------------------ eMAG and Temu
 
 

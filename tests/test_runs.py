@@ -124,3 +124,11 @@ def test_rerun_replaces_only_written_partitions(spark, sf001, scratch):
     cols = cards.columns
     assert spark_rows(stored.filter(F.col("keyword").isin(first)), cols) == spark_rows(fewer, cols)
     assert spark_rows(stored.filter(F.col("keyword").isin(rest)), cols) == spark_rows(cards.filter(F.col("keyword").isin(rest)), cols)
+
+
+def test_legacy_audit_quarantines_lock_files_and_headless_sheets(spark, sf001, scratch):
+    runs.run_legacy_sheet_audit(spark, sf001, f"{scratch}/audit", f"{scratch}/quarantine")
+    audit = spark.read.parquet(f"{scratch}/audit")
+    held = {r.sheet_path for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    want = {r.sheet_path for r in audit.filter(F.col("lock_file") | ~F.col("header_ok")).collect()}
+    assert held == want
