@@ -37,7 +37,7 @@ MONTHS_TO_ENGLISH = {
     "Sept": "Sep",
 }
 
-DATE_FORMATS = ("d MMMM yyyy", "d MMM yyyy", "MMMM d, yyyy", "MMM d, yyyy", "MMMM d yyyy", "MMM d yyyy")
+DATE_FORMATS = ("d MMMM yyyy", "d MMM yyyy", "MMMM d, yyyy", "MMM d, yyyy", "MMMM d yyyy", "MMM d yyyy", "d MMMM, yyyy", "d MMM, yyyy")
 
 
 def _month_map() -> Column:
@@ -58,7 +58,12 @@ def english_date_text(text: Column) -> Column:
     months = _month_map()
     words = F.split(F.regexp_replace(text, r"\.", ""), " ")
     words = F.filter(words, lambda w: w != "")
-    return F.array_join(F.transform(words, lambda w: F.coalesce(F.try_element_at(months, w), w)), " ")
+
+    def english(word: Column) -> Column:
+        named = F.try_element_at(months, F.rtrim(word, F.lit(",")))
+        return F.coalesce(F.when(word.endswith(","), F.concat(named, F.lit(","))).otherwise(named), word)
+
+    return F.array_join(F.transform(words, english), " ")
 
 
 def listed_text(candidates: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMAZON_SEARCH_URL = r"^https://www\.amazon\.[a-z]+(?:\.[a-z]+)?/s\?k=(.*)&page=([0-9]+)$"
+AMAZON_SEARCH_URL = r"(?s)^https://www\.amazon\.[^/]+/s\?k=(.*)&page=([0-9]+)$"
 AMAZON_PRODUCT_URL = r"^https://www\.amazon\.(?:com|co\.uk|de|fr|it|es)/dp/([^/?#]+)$"
 ALLEGRO_LISTING_PREFIX = "https://allegro.pl/listing?"
 ALLEGRO_OFFER_PREFIX = "https://allegro.pl/oferta/"
@@ -102,6 +102,6 @@ def resolve_url(href: Column, base: str) -> Column:
         F.when(href.isNull(), F.lit(None))
         .when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), href)
         .when(href.startswith("//"), F.concat(F.lit(f"{scheme}:"), href))
-        .when(href.startswith("/"), F.concat(F.lit(base), href))
-        .otherwise(F.concat(F.lit(base + "/"), href))
+        # steps to the same or the parent folder lead nowhere from the site's root
+        .otherwise(F.concat(F.lit(base + "/"), F.regexp_replace(href, r"^/?(?:\.{1,2}/)*", "")))
     )

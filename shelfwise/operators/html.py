@@ -87,6 +87,11 @@ class _TreeBuilder(HTMLParser):
             self.stack.append(node)
             self.counts.append(0)
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...>`` as browsers do, whatever stands in it, and go on behind it."""
+        end = self.rawdata.find(">", i)
+        return -1 if end < 0 else end + 1
+
     def handle_starttag(self, tag, attrs):
         self._open(tag, attrs, tag in VOID_TAGS)
 
@@ -112,14 +117,11 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse(html: str | None) -> Node:
-    """Parse a page into a tree; NULL or broken input gives an empty tree."""
+    """Parse a page into a tree; NULL or empty input gives an empty tree."""
     builder = _TreeBuilder()
     if html:
-        try:
-            builder.feed(html)
-            builder.close()
-        except Exception:
-            pass
+        builder.feed(html)
+        builder.close()
     return builder.root
 
 

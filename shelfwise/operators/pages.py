@@ -54,22 +54,18 @@ def latest_per_key(df: DataFrame, keys: list[str] | str = "url", order: tuple =
     return df.groupBy(*keys).agg(chosen).select(*keys, *[F.col(f"_chosen.{c}").alias(c) for c in payload])
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the scan gives fewer splits than cores.
-
-    Page parsing is Python work per row, so a table stored in a few large
-    row groups would otherwise be parsed by a few tasks.  Rows are spread
-    only when at least three quarters of the cores would sit idle; a large
-    input has many more splits than cores and is left as read (no shuffle
-    of its HTML).  Call it on a plain scan: finding the split count plans,
-    but runs, nothing.
+#: session setting: number of partitions that page scans are dealt to before parsing; not set, pages are parsed as read
+PARSE_PARTITIONS = "shelfwise.parse.partitions"
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Deal pages to the number of partitions that the session sets in ``PARSE_PARTITIONS``.
+
+    Parsing is Python work per page, so a table stored as a few large row groups would keep few cores busy.
+    The setting shuffles HTML; leave it out for tables with many row groups.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 <= cores:
-        return df.repartition(cores)
-    return df
+    wanted = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(wanted)) if wanted and not df.isStreaming else df
 
 
 def usable_pages(captures: DataFrame, url_filter: Column | None = None, keep: tuple = ()) -> DataFrame:
@@ -77,7 +73,7 @@ def usable_pages(captures: DataFrame, url_filter: Column | None = None, keep: tu
     pages = usable_captures(captures)
     if url_filter is not None:
         pages = pages.filter(url_filter)
-    return spread_if_narrow(pages.select("url", "capture_id", "captured_at", *keep, "html"))
+    return spread_for_parsing(pages.select("url", "capture_id", "captured_at", *keep, "html"))
 
 
 def current_pages(captures: DataFrame) -> DataFrame:

@@ -50,9 +50,10 @@ LEGACY_CELLS = [
 UNAVAILABLE = "无法获取"
 
 _SPACED = r"(\d+(?:[ \x{A0}\x{202F}]\d{3})*)"
-RATING_COUNT = _SPACED + r"\s*ocen(?:a|y)?"
-REVIEW_COUNT = _SPACED + r"\s*recenz(?:ji|ja|je)"
-OFFER_PRICE = r"^cena\s*" + _SPACED + r"(?:,(\d+))?"
+_GAP = r"[\s\x{A0}\x{202F}]*"
+RATING_COUNT = _SPACED + _GAP + r"ocen(?:a|y)?"
+REVIEW_COUNT = _SPACED + _GAP + r"recenz(?:ji|ja|je)"
+OFFER_PRICE = r"^cena" + _GAP + _SPACED + r"(?:,(\d+))?"
 
 
 # ------------------------------------------------------------------ normalisation

@@ -50,7 +50,7 @@ REPORT_V1_COLUMNS = [c for c in REPORT_COLUMNS if c not in ("country", "keyword"
 
 # Sales-rank line: optional "Nr." / "nº" / "n." / "#", a number grouped by ',' or
 # '.', then "in" or "en", then the category.
-RANK_LINE = r"(?U)^(?:Nr\.|nº|n\.|#)?\s*(\d{1,3}(?:[,.]\d{3})*)\s*(?:in|en)\s*(.*)$"
+RANK_LINE = r"(?Us)^(?:Nr\.|nº|n\.|#)?\s*(\d{1,3}(?:[,.]\d{3})*)\s*(?:in|en)\s*(.*)$"
 
 
 # ------------------------------------------------------------------ search
@@ -167,8 +167,8 @@ def brand_name(raw: Column) -> Column:
 
 
 def monthly_purchases(raw: Column) -> Column:
-    """First integer of the bought text, x1000 when K/k follows it or when it is 1-49."""
-    pattern = r"(\d+)\s*([Kk]?)"
+    """First integer of the bought text, x1000 when the unit K/k follows it or when it is 1-49."""
+    pattern = r"(\d+)\s*([Kk](?!\p{L}))?"
     n = F.regexp_extract(raw, pattern, 1).try_cast("long")
     thousands = (F.regexp_extract(raw, pattern, 2) != "") | n.between(1, 49)
     return F.when(raw.isNotNull() & raw.rlike(pattern), F.when(thousands, n * 1000).otherwise(n))

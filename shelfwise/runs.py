@@ -42,8 +42,14 @@ def source_name(source_file: F.Column) -> F.Column:
     return F.regexp_extract(source_file, r"([^/]+)/[^/]+$", 1)
 
 
-def _partitions_of(stage: DataFrame, by: list[str]) -> DataFrame:
-    return stage.select(*by).distinct()
+def _stored(spark: SparkSession, path: str, keys: list[str], columns: list[str], what: str) -> tuple[DataFrame, DataFrame]:
+    """(rows, every partition) of a stored stage; a partition emptied since still has to replace its results."""
+    rows = require_columns(read_stage(spark, path, text_keys=keys), columns, what)
+    return rows, read_stage(spark, path, text_keys=keys, keep_markers=True)
+
+
+def _sources(stored: DataFrame) -> DataFrame:
+    return stored.select(source_name(F.col(SOURCE_FILE)).alias("source"))
 
 
 # ------------------------------------------------------------------ captures and seeds
@@ -74,18 +80,18 @@ def run_amazon_search_stage(spark: SparkSession, root: str, out: str, pages: int
 
 def run_amazon_detail_stage(spark: SparkSession, root: str, hits_path: str, out: str | None = None) -> str:
     """Enrich a stored hits stage; each input partition gets its ``updated_`` partition."""
-    hits = require_columns(read_stage(spark, hits_path), amazon.HIT_COLUMNS, "Amazon hits stage")
+    hits, stored = _stored(spark, hits_path, AMAZON_KEYS, amazon.HIT_COLUMNS, "Amazon hits stage")
     captures = T.read_captures(spark, root)
     enriched = amazon.enrich_hits(hits, amazon.amazon_product_details(captures, urls=hits))
     out = out or updated_path(hits_path)
-    write_stage(enriched, out, AMAZON_KEYS, partitions=_partitions_of(hits, AMAZON_KEYS), sort_by=["page_no", "pos"])
+    write_stage(enriched, out, AMAZON_KEYS, partitions=stored, sort_by=["page_no", "pos"])
     return out
 
 
 def run_amazon_report_stage(spark: SparkSession, root: str, enriched_path: str, out: str) -> None:
-    enriched = require_columns(read_stage(spark, enriched_path), amazon.HIT_COLUMNS + amazon.STAGE_DETAIL_COLUMNS, "Amazon enriched stage")
+    enriched, stored = _stored(spark, enriched_path, AMAZON_KEYS, amazon.HIT_COLUMNS + amazon.STAGE_DETAIL_COLUMNS, "Amazon enriched stage")
     report = amazon.amazon_report(enriched.drop(SOURCE_FILE), T.read_image_fetches(spark, root))
-    write_stage(report, out, AMAZON_KEYS, partitions=_partitions_of(enriched, AMAZON_KEYS), sort_by=["page_no", "pos"])
+    write_stage(report, out, AMAZON_KEYS, partitions=stored, sort_by=["page_no", "pos"])
 
 
 def run_amazon_keyword_report(spark: SparkSession, root: str, out: str, pages: int = 7) -> None:
@@ -118,23 +124,23 @@ def run_allegro_listing_stage(spark: SparkSession, root: str, out: str, pages: i
 
 def run_allegro_detail_stage(spark: SparkSession, root: str, listing_path: str, out: str | None = None, minimum: int = 5) -> str:
     """Keep stored cards with at least ``minimum`` purchases and add offer details, per keyword."""
-    cards = require_columns(read_stage(spark, listing_path), allegro.LISTING_COLUMNS, "Allegro listing stage")
+    cards, stored = _stored(spark, listing_path, KEYWORD_KEY, allegro.LISTING_COLUMNS, "Allegro listing stage")
     wanted = cards.filter(F.col("purchase_count") >= minimum).drop(SOURCE_FILE)
     offers = allegro.allegro_offer_details(T.read_captures(spark, root), urls=wanted.filter(F.col("url").isNotNull()))
     out = out or updated_path(listing_path)
-    write_stage(allegro.enrich_cards(wanted, offers), out, KEYWORD_KEY, partitions=_partitions_of(cards, KEYWORD_KEY), sort_by=["page_no", "pos"])
+    write_stage(allegro.enrich_cards(wanted, offers), out, KEYWORD_KEY, partitions=stored, sort_by=["page_no", "pos"])
     return out
 
 
 def run_allegro_report_stage(spark: SparkSession, root: str, enriched_path: str, out: str) -> None:
     """One report per stored source file, columns checked by name."""
-    enriched = require_columns(read_stage(spark, enriched_path), allegro.DETAIL_STAGE_COLUMNS, "Allegro enriched stage")
+    enriched, stored = _stored(spark, enriched_path, KEYWORD_KEY, allegro.DETAIL_STAGE_COLUMNS, "Allegro enriched stage")
     report = allegro.allegro_report(enriched, T.read_image_fetches(spark, root))
     with_source = report.join(
         enriched.select("keyword", "page_no", "pos", source_name(F.col(SOURCE_FILE)).alias("source")).distinct(),
         ["keyword", "page_no", "pos"],
     )
-    write_stage(with_source, out, ["source"], sort_by=["page_no", "pos"])
+    write_stage(with_source, out, ["source"], partitions=_sources(stored), sort_by=["page_no", "pos"])
 
 
 def run_allegro_keyword_report(spark: SparkSession, root: str, out: str, minimum: int = 5) -> None:
@@ -147,7 +153,7 @@ def run_allegro_keyword_report(spark: SparkSession, root: str, out: str, minimum
 def run_allegro_legacy_report(spark: SparkSession, root: str, out: str, quarantine_path: str | None = None) -> None:
     """Clean older workbooks: one output per workbook; lock files and sheets without a header quarantined."""
     rows = T.read_sheet_rows(spark, root)
-    report = allegro.allegro_legacy_report(rows).withColumn("workbook", F.regexp_extract("sheet_path", r"([^/]+)$", 1))
+    report = allegro.allegro_legacy_report(rows).withColumn("workbook", F.col("sheet_path"))
     write_stage(report.drop("sheet_path", "row_no"), out, ["workbook"])
     if quarantine_path:
         allegro.sheet_quarantine(allegro.legacy_sheet_audit(rows)).write.mode("overwrite").parquet(quarantine_path)
@@ -172,20 +178,21 @@ def run_emag_listing_stage(spark: SparkSession, root: str, out: str, pages: int
 
 def run_emag_detail_stage(spark: SparkSession, root: str, listing_path: str, out: str | None = None) -> str:
     """Add product page fields to every stored card (left join), per keyword."""
-    cards = require_columns(read_stage(spark, listing_path), emag.LISTING_COLUMNS, "eMAG listing stage").drop(SOURCE_FILE)
+    cards, stored = _stored(spark, listing_path, KEYWORD_KEY, emag.LISTING_COLUMNS, "eMAG listing stage")
+    cards = cards.drop(SOURCE_FILE)
     products = emag.emag_product_details(T.read_captures(spark, root), urls=cards.filter(F.col("url").isNotNull()))
     out = out or updated_path(listing_path)
     enriched = emag.enrich_cards(cards, products).drop("has_page")
-    write_stage(enriched, out, KEYWORD_KEY, partitions=_partitions_of(cards, KEYWORD_KEY), sort_by=["ordinal"])
+    write_stage(enriched, out, KEYWORD_KEY, partitions=stored, sort_by=["ordinal"])
     return out
 
 
 def run_emag_report_stage(spark: SparkSession, enriched_path: str, out: str) -> None:
     """One report per stored source file, columns selected by name."""
-    enriched = require_columns(read_stage(spark, enriched_path), emag.DETAIL_STAGE_COLUMNS, "eMAG enriched stage")
+    enriched, stored = _stored(spark, enriched_path, KEYWORD_KEY, emag.DETAIL_STAGE_COLUMNS, "eMAG enriched stage")
     sources = enriched.select("keyword", "page_no", "pos", source_name(F.col(SOURCE_FILE)).alias("source")).distinct()
     report = emag.emag_report(enriched).join(sources, ["keyword", "page_no", "pos"])
-    write_stage(report, out, ["source"], sort_by=["page_no", "pos"])
+    write_stage(report, out, ["source"], partitions=_sources(stored), sort_by=["page_no", "pos"])
 
 
 def run_emag_keyword_report(spark: SparkSession, root: str, enriched_out: str, report_out: str, pages: int = 1) -> None:
@@ -194,7 +201,7 @@ def run_emag_keyword_report(spark: SparkSession, root: str, enriched_out: str, r
     wanted = seeds.distinct_keywords(terms, "emag").select(*KEYWORD_KEY)
     enriched = emag.emag_detail_stage(terms, captures, pages).drop("has_page")
     write_stage(enriched, enriched_out, KEYWORD_KEY, partitions=wanted, sort_by=["ordinal"])
-    stored = read_stage(spark, enriched_out).drop(SOURCE_FILE)
+    stored = read_stage(spark, enriched_out, text_keys=KEYWORD_KEY).drop(SOURCE_FILE)
     write_stage(emag.emag_report(stored), report_out, KEYWORD_KEY, partitions=wanted, sort_by=["page_no", "pos"])
 
 

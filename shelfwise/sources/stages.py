@@ -65,12 +65,14 @@ def read_stage(
     fmt: str = "parquet",
     file_glob: str | None = None,
     keep_markers: bool = False,
+    text_keys: list[str] | None = None,
 ) -> DataFrame:
     """Read a stage folder, keeping each row's file of origin in ``source_file``.
 
     ``file_glob`` restricts the files read (``*.parquet``); partition columns
     are discovered from the folder names.  Marker rows and rows of editor
-    lock files (``~$...``) are dropped.
+    lock files (``~$...``) are dropped.  ``text_keys`` names partition columns
+    that are text even where every value looks like a number (keyword ``007``).
     """
     reader = spark.read.format(fmt)
     if schema is not None:
@@ -80,6 +82,9 @@ def read_stage(
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     df = reader.load(path)
+    if text_keys and schema is None:
+        typed = [T.StructField(f.name, T.StringType() if f.name in text_keys else f.dataType) for f in df.schema]
+        df = reader.schema(T.StructType(typed)).load(path)
     df = df.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
     # editor lock files ("~$name") sit beside the data files and are never data
     df = df.filter(~F.col("_metadata.file_name").startswith("~$"))

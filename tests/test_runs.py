@@ -132,3 +132,20 @@ def test_legacy_audit_quarantines_lock_files_and_headless_sheets(spark, sf001, s
     held = {r.sheet_path for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
     want = {r.sheet_path for r in audit.filter(F.col("lock_file") | ~F.col("header_ok")).collect()}
     assert held == want
+
+
+def test_emptied_keyword_leaves_no_old_rows_and_numbers_stay_text(spark, sf001, scratch):
+    from shelfwise.sources.stages import write_stage
+
+    hits = jobs.amazon_search_stage(spark, sf001).orderBy("country", "keyword", "page_no", "pos").limit(6)
+    hits = hits.withColumn("country", F.lit("US")).withColumn("keyword", F.when(F.col("pos") % 2 == 0, "007").otherwise("008"))
+    path, keys = f"{scratch}/hits", ["country", "keyword"]
+    both = hits.select(*keys).distinct()
+    write_stage(hits, path, keys, partitions=both)
+    updated = runs.run_amazon_detail_stage(spark, sf001, path)
+    runs.run_amazon_report_stage(spark, sf001, updated, f"{scratch}/report")
+    write_stage(hits.filter("keyword = '008'"), path, keys, partitions=both)
+    runs.run_amazon_detail_stage(spark, sf001, path)
+    runs.run_amazon_report_stage(spark, sf001, updated, f"{scratch}/report")
+    for stage in (path, updated, f"{scratch}/report"):
+        assert {r.keyword for r in read_stage(spark, stage, text_keys=keys).select("keyword").collect()} == {"008"}
