@@ -21,9 +21,7 @@ from shelfwise.session import scratch_path
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without the documents whose learned quality score is under 0.5."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select(F.col("doc_id").alias("_labelled"), F.col("quality").alias("_quality"))
-    labelled = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("_labelled"))
-    scores = score_quality(docs, learn_quality(labelled, label_col="_quality"))
+    scores = score_quality(docs, learn_quality(docs, spark.read.parquet(f"{folder}/labels.parquet")))
     poor = scores.filter("score < 0.5").select(F.col("doc_id").alias("_poor")).distinct()
     return docs.join(poor, F.col("doc_id") == F.col("_poor"), "left_anti")
 

@@ -71,7 +71,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score of every document, learned from two thirds of the labelled ones."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "quality")
-    model = learn_quality(documents.join(labels.filter(fold("doc_id", 3) != 1), "doc_id"))
+    model = learn_quality(documents, labels.filter(fold("doc_id", 3) != 1))
     scored = score_quality(documents, model)
     return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

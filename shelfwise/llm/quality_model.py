@@ -14,6 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwise.llm.texts import id_type, map_batches, runs, sample_by_class, sigmoid, text_bytes, texts_of, word_codes
 
@@ -120,10 +121,15 @@ class AttentionModel:
         return sigmoid(self.forward(x, owner)["out"][:, 0] + self.shift)
 
 
-def learn_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> AttentionModel | float:
-    """Fit the model to texts labelled 0 or 1; with one class only, or none, that constant score (0.5 for none) is returned."""
-    rows = texts_of(labelled, id_col, text_col, label_col).filter(labelled[label_col].isin(0, 1))
-    shares = {r[0]: r[1] for r in rows.groupBy(label_col).count().collect()}
+def learn_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> AttentionModel | float:
+    """Fit the model to the documents that ``labels`` (id, 0 or 1) marks.
+
+    With one class only, or none, that constant score (0.5 for none) is returned.  The sample is drawn from the
+    labels, so that its few rows travel to the texts and no text is shuffled.
+    """
+    rows = labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label")).filter(F.col("_label").isin(0, 1))
+    rows = rows.join(documents.select(F.col(id_col).alias("_id")), "_id", "left_semi")
+    shares = {r[0]: r[1] for r in rows.groupBy("_label").count().collect()}
     if len(shares) < 2:
         return float(next(iter(shares), 0.5))
 
@@ -136,7 +142,9 @@ def learn_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
 
         return step
 
-    sample = sorted(map(tuple, map_batches(sample_by_class(rows, id_col, label_col, PER_CLASS), "label int, bag binary", start).collect()))
+    chosen = F.broadcast(sample_by_class(rows, "_id", "_label", PER_CLASS))
+    texts = documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(chosen, "_id").select("_id", "_text", "_label")
+    sample = sorted(map(tuple, map_batches(texts, "label int, bag binary", start).collect()))
     y = np.array([r[0] for r in sample], float)
     if not len(y) or y.all() or not y.any():
         return float(y.mean()) if len(y) else 0.5
