@@ -7,7 +7,8 @@ Two texts are similar when the Jaccard index of their sets of five-word shingles
    pair shares none with probability 7e-5.
 3. A bucket is not joined with itself.  Its members are compared with its ``HUBS`` most central ones: those that share
    the most buckets with others, which in a family of near copies are the ones closest to their common origin.
-   Buckets of up to ``HUBS + 1`` nodes are thereby compared completely.
+   Buckets of up to ``HUBS + 1`` nodes are thereby compared completely.  In larger ones the members that are
+   still in different classes are compared afterwards, so no class stays apart because of the hubs.
 4. MinHash values of a candidate pair are compared a few at a time, and the pair is dropped as soon as the
    posterior probability that its similarity reaches 0.8 falls below ``TOLERANCE``.
 5. The exact similarity of the remaining pairs is computed from their shingles.  Connected nodes are a class.
@@ -34,6 +35,8 @@ BANDS, ROWS = 24, 5
 HUBS = 5
 TOLERANCE = 1e-4
 STEP = 12
+#: comparisons of a bucket that one task makes; larger buckets are split
+PART = 10_000_000
 CHUNK_CHARS = 2_000_000
 
 _draw = np.random.default_rng(3)
@@ -71,11 +74,14 @@ def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def signatures(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(_id, _row, _node, _signature) of every row; both last are NULL for texts without words."""
+    """(_id, _row, _node, _signature, _bits, _more_bits) of every row; all but the first two are NULL for texts without words.
+
+    The last two hold one bit of every MinHash value.
+    """
 
     def start():
         def step(batch):
-            nodes, marks = [], []
+            nodes, marks, bits = [], [], []
             for a, b in runs([len(t or "") for t in batch.column(2).to_pylist()], CHUNK_CHARS):
                 codes, cuts, sums = shingles(*text_bytes(batch.column(2)[a:b]))
                 filled = np.flatnonzero(np.diff(cuts))
@@ -87,19 +93,22 @@ def signatures(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 has = np.diff(cuts) > 0
                 nodes += [sums[:, i].tobytes() if has[i] else None for i in range(b - a)]
                 marks += [least[i].tobytes() if has[i] else None for i in range(b - a)]
-            return [batch.column(0), batch.column(1), pa.array(nodes, pa.binary()), pa.array(marks, pa.binary())]
+                packed = np.packbits(np.pad((least >> 12 & 1).astype(np.uint8), ((0, 0), (0, 128 - BANDS * ROWS))), axis=1)
+                bits.append(packed.view(np.int64))
+            sketch = np.concatenate(bits)
+            return [batch.column(0), batch.column(1), pa.array(nodes, pa.binary()), pa.array(marks, pa.binary()), *(pa.array(sketch[:, k]) for k in (0, 1))]
 
         return step
 
     rows = documents.select(F.col(id_col).alias("_id"), F.xxhash64(id_col, text_col).alias("_row"), F.col(text_col).alias("_text"))
-    return map_batches(rows, f"_id {id_type(documents, id_col)}, _row bigint, _node binary, _signature binary", start)
+    return map_batches(rows, f"_id {id_type(documents, id_col)}, _row bigint, _node binary, _signature binary, _bits bigint, _more_bits bigint", start)
 
 
-def fewest_matches(compared: int) -> int:
-    """The fewest equal values among ``compared`` at which similarity 0.8 is not yet ruled out, given a uniform prior."""
+def fewest_matches(compared: int, share: float = SIMILARITY) -> int:
+    """The fewest equal values among ``compared`` at which an expected ``share`` of them is not yet ruled out, given a uniform prior."""
     chance = 0.0
     for m in range(compared + 1):
-        chance += comb(compared + 1, m) * SIMILARITY**m * (1 - SIMILARITY) ** (compared + 1 - m)
+        chance += comb(compared + 1, m) * share**m * (1 - share) ** (compared + 1 - m)
         if chance >= TOLERANCE:
             return m
     return compared
@@ -159,14 +168,43 @@ def similar_nodes(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, id_c
     return map_batches(full.select("_a", "_b", "_x", "_y"), "_a binary, _b binary", verify)
 
 
+def classes_of(links: DataFrame) -> DataFrame:
+    """(_node, _root) of the nodes that pairs (_a, _b) connect with a smaller one."""
+    return component_labels(links.select(F.col("_a").alias("src"), F.col("_b").alias("dst"))).select(F.col("src").alias("_node"), F.col("dst").alias("_root"))
+
+
+def pairs_between_classes(members: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (_a, _b) of a bucket larger than its hubs reach whose nodes are in different classes so far.
+
+    Members of a bucket's largest class are compared with the others only, not among themselves.  Pairs whose
+    MinHash bits rule similarity 0.8 out are dropped inside the join, and the comparisons of a large bucket are
+    dealt to several tasks.
+    """
+    placed = members.filter(F.col("count") > HUBS + 1).join(classes, "_node", "left").select("_bucket", "_node", F.coalesce("_root", "_node").alias("_root"))
+    sizes = placed.groupBy("_bucket", "_root").agg(F.count("*").alias("n")).groupBy("_bucket")
+    mixed_ones = sizes.agg(F.max_by("_root", F.struct("n", "_root")).alias("_main"), F.sum("n").alias("_all"), F.max("n").alias("_most")).filter("_most < _all")
+    mixed_ones = mixed_ones.select("_bucket", "_main", F.ceil((F.col("_all") - F.col("_most")) * F.col("_all") / PART).cast("int").alias("_parts"))
+    sides = kept(placed.join(mixed_ones, "_bucket").join(nodes.select("_node", "_bits", "_more_bits"), "_node"))
+
+    few = sides.filter("_root <> _main").withColumn("_part", F.pmod(F.hash("_node"), "_parts")).alias("a")
+    every = sides.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).alias("b")
+    # two different values have the same bit half of the time
+    different = BANDS * ROWS - fewest_matches(BANDS * ROWS, (1 + SIMILARITY) / 2)
+    apart = F.bit_count(F.col("a._bits").bitwiseXOR(F.col("b._bits"))) + F.bit_count(F.col("a._more_bits").bitwiseXOR(F.col("b._more_bits")))
+    same_part = (F.col("a._bucket") == F.col("b._bucket")) & (F.col("a._part") == F.col("b._part"))
+    found = few.join(every, same_part & (F.col("a._root") != F.col("b._root")) & (apart <= different))
+    return found.select(F.least("a._node", "b._node").alias("_a"), F.greatest("a._node", "b._node").alias("_b")).distinct()
+
+
 def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, _row, class_id, n_links) of every row.
 
     ``class_id`` is the smallest id of the texts that similarity connects, ``n_links`` the number of different
-    texts that the join found similar to the row's own, copies of it not counted.  ``_row`` is a hash of id and text.
+    texts that the join found similar to the row's own, copies of it not counted; texts that are in one class already are not
+    all compared with each other.  ``_row`` is a hash of id and text.
     """
     rows = kept(signatures(documents, id_col, text_col))
-    nodes = kept(rows.filter("_node is not null").groupBy("_node").agg(F.min("_row").alias("_row"), F.first("_signature").alias("_signature")))
+    nodes = kept(rows.filter("_node is not null").groupBy("_node").agg(F.min("_row").alias("_row"), *(F.first(c).alias(c) for c in ("_signature", "_bits", "_more_bits"))))
 
     size = 4 * ROWS
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("_signature", b * size + 1, size)) for b in range(BANDS)])
@@ -177,11 +215,17 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     best = Window.partitionBy("_bucket").orderBy(F.desc("_centre"), "_node")
     hubs = members.join(centres, "_node").withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") <= HUBS).select("_bucket", F.col("_node").alias("_hub"))
     pairs = members.join(hubs, "_bucket").filter("_node <> _hub").select(F.least("_node", "_hub").alias("_a"), F.greatest("_node", "_hub").alias("_b")).distinct()
+    pairs = kept(pairs)
 
-    signed = pairs.join(nodes.select(F.col("_node").alias("_a"), F.col("_signature").alias("_sa")), "_a").join(nodes.select(F.col("_node").alias("_b"), F.col("_signature").alias("_sb")), "_b")
-    links = kept(similar_nodes(documents, nodes, kept(prune(signed)), id_col, text_col))
+    def similar(pairs: DataFrame) -> DataFrame:
+        signed = pairs.join(nodes.select(F.col("_node").alias("_a"), F.col("_signature").alias("_sa")), "_a").join(nodes.select(F.col("_node").alias("_b"), F.col("_signature").alias("_sb")), "_b")
+        return kept(similar_nodes(documents, nodes, kept(prune(signed)), id_col, text_col))
 
-    labels = component_labels(links.select(F.col("_a").alias("src"), F.col("_b").alias("dst"))).select(F.col("src").alias("_node"), F.col("dst").alias("_root"))
+    near_hubs = similar(pairs)
+    classes = classes_of(near_hubs)
+    between = similar(pairs_between_classes(members, classes, nodes).join(pairs, ["_a", "_b"], "left_anti"))
+    links = near_hubs.unionByName(between)
+    labels = classes_of(between.unionByName(classes.select(F.col("_root").alias("_a"), F.col("_node").alias("_b"))))
     degree = links.select(F.explode(F.array("_a", "_b")).alias("_node")).groupBy("_node").agg(F.count("*").alias("n_links"))
     placed = rows.select("_id", "_row", "_node").join(labels, "_node", "left").join(degree, "_node", "left").withColumn("_root", F.coalesce("_root", "_node"))
     least = placed.filter("_root is not null").groupBy("_root").agg(F.min("_id").alias("_least"))

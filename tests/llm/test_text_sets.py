@@ -144,6 +144,24 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert one_of_each(nameless).count() == 2
 
 
+def test_two_families_joined_by_outlying_members_are_one_class(spark):
+    draw = random.Random(17)
+    texts = []
+
+    def changed(text, word, *places):
+        return [word if i in [5 * p + 2 for p in places] else w for i, w in enumerate(text)]
+
+    for _ in range(12):
+        one = words(draw, 464)
+        other = changed(one, "other", *range(30, 39))
+        # texts that differ in up to ten places are similar: across the families only the last two are
+        texts += [changed(one, "left", k) for k in range(30)] + [changed(other, "right", k) for k in range(54, 84)]
+        texts += [changed(changed(changed(one, "other", 30, 31, 32), "both", 40, 41, 42), "left", 50, 51)]
+        texts += [changed(changed(other, "both", 40, 41, 42), "right", 52, 53)]
+    rows = near_duplicate_classes(table(spark, [" ".join(t) for t in texts])).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 62 for i in range(len(texts))}
+
+
 def test_documents_with_benchmark_passages(spark):
     draw = random.Random(8)
     items = [" ".join(words(draw, n)) for n in (12, 30, 60, 3)]
