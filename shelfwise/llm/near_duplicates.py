@@ -37,7 +37,7 @@ TOLERANCE = 1e-4
 STEP = 12
 #: comparisons of a bucket that one task makes; larger buckets are split
 PART = 10_000_000
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
 
 _draw = np.random.default_rng(3)
 FACTORS = _draw.integers(1, 2**32, BANDS * ROWS, np.uint32) | np.uint32(1)
@@ -54,23 +54,28 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(shingle codes of all texts in order, where each text's begin and the last end, two sums that tell texts apart)."""
     _, owner, codes = word_codes(data, bounds)
-    texts = len(bounds) - 1
-    words = np.bincount(owner, minlength=texts)
+    words = np.bincount(owner, minlength=len(bounds) - 1)
     first = np.cumsum(words) - words
     codes = mixed(codes)
-    within = np.arange(len(codes)) - first[owner]
-    sums = np.stack([np.bincount(owner, minlength=texts).astype(np.uint64), np.zeros(texts, np.uint64)])
+    within = np.arange(len(codes)) - np.repeat(first, words)
+    sums = np.stack([words.astype(np.uint64), np.zeros(len(words), np.uint64)])
+    full = words > 0
     if len(codes):
-        full = words > 0
         for k, salt in enumerate((0x632BE59BD9B4E019, 0x2545F4914F6CDD1D)):
             placed = mixed(codes + (within.astype(np.uint64) + np.uint64(1)) * np.uint64(salt))
             sums[k, full] = np.add.reduceat(placed, first[full])
+    ahead = np.append(codes, np.zeros(SHINGLE, np.uint64))
     rolled = np.zeros(len(codes), np.uint64)
-    for k in range(SHINGLE):  # a text's last words have shorter runs, which only a text under five words keeps
-        there = within + k < words[owner]
-        rolled[there] = mixed(rolled[there] + codes[np.flatnonzero(there) + k])
-    keep = (within + SHINGLE <= words[owner]) | (within == 0)
-    return rolled[keep], np.append(0, np.cumsum(np.bincount(owner[keep], minlength=texts))), sums
+    for k in range(SHINGLE):
+        rolled = mixed(rolled + ahead[k : k + len(codes)])
+    for n in range(1, SHINGLE):  # a text under five words has one shingle, all its words
+        at = first[words == n]
+        whole = np.zeros(len(at), np.uint64)
+        for k in range(n):
+            whole = mixed(whole + codes[at + k])
+        rolled[at] = whole
+    keep = (within + SHINGLE <= np.repeat(words, words)) | (within == 0)
+    return rolled[keep], np.append(0, np.cumsum(np.where(full, np.maximum(words - SHINGLE + 1, 1), 0))), sums
 
 
 def signatures(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:

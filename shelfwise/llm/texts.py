@@ -116,7 +116,16 @@ def word_codes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     starts = np.flatnonzero(begin)
     if not len(starts):
         return starts, starts, np.empty(0, np.uint64)
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
-    letters = np.where(blank[starts[0] :], 0, data[starts[0] :].astype(np.uint64) + np.uint64(1))
-    codes = np.add.reduceat(letters * PLACES[place & 63] + (letters * (place >> 6).astype(np.uint64) << np.uint64(7)), starts - starts[0])
-    return starts, np.searchsorted(bounds, starts, side="right") - 1, codes
+    place = np.arange(starts[0], len(data))
+    place -= np.repeat(starts, np.diff(np.append(starts, len(data))))
+    letters = data[starts[0] :].astype(np.uint64)
+    letters += np.uint64(1)
+    letters *= ~blank[starts[0] :]
+    turns = place >> 6
+    place &= 63
+    weights = PLACES[place]
+    if turns.any():
+        weights += turns.astype(np.uint64) << np.uint64(7)
+    weights *= letters
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(starts, bounds)))
+    return starts, owner, np.add.reduceat(weights, starts - starts[0])
