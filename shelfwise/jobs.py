@@ -41,6 +41,16 @@ def amazon_search_hits_all(spark: SparkSession, root: str) -> DataFrame:
     return hits.select("site", "keyword", "page_no", "pos", "product_id", "url")
 
 
+def amazon_keyword_trend(spark: SparkSession, root: str) -> DataFrame:
+    """How the ten top-ranked products of each followed keyword change from one capture day to the next."""
+    return amazon.keyword_trend(T.read_watch_captures(spark, root))
+
+
+def amazon_keyword_market(spark: SparkSession, root: str) -> DataFrame:
+    """Price level, competition and demand per searched keyword and country, to choose what to sell."""
+    return amazon.keyword_market(amazon_detail_stage(spark, root))
+
+
 def sponsored_slots(spark: SparkSession, root: str) -> DataFrame:
     """Per current Amazon search page: advert slots, organic hits and products shown more than once."""
     return amazon.sponsored_slots(T.read_captures(spark, root))
@@ -257,6 +267,11 @@ def emag_listing_cards(spark: SparkSession, root: str) -> DataFrame:
     return emag.emag_listing_cards(T.read_captures(spark, root))
 
 
+def emag_price_normalised(spark: SparkSession, root: str) -> DataFrame:
+    """Listing prices of eMAG products as numbers, per capture."""
+    return emag.emag_prices(T.read_captures(spark, root))
+
+
 def emag_product_details(spark: SparkSession, root: str) -> DataFrame:
     """Rating, recommendation rate, verified reviews and stock flag of each current eMAG product page."""
     return emag.emag_product_details(T.read_captures(spark, root))

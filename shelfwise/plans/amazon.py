@@ -13,7 +13,7 @@ chosen afterwards on the small parsed rows, so HTML never crosses a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import numbers as N
@@ -23,7 +23,7 @@ from shelfwise.functions.text import url_host, url_site, ustrip
 from shelfwise.operators import hits as HITS
 from shelfwise.operators.extract import extract
 from shelfwise.operators.images import with_image_status
-from shelfwise.operators.pages import latest_per_key, usable_pages
+from shelfwise.operators.pages import latest_per_key, one_row_per, usable_pages
 from shelfwise.operators.specs import AMAZON_DETAIL, AMAZON_VARIATION_BLOCKS
 from shelfwise.plans import seeds as S
 
@@ -48,6 +48,8 @@ REPORT_COLUMNS = [
 ]
 REPORT_V1_COLUMNS = [c for c in REPORT_COLUMNS if c not in ("country", "keyword")]
 
+AMAZON_SITES = r"^https://www\.amazon\.(?:com|co\.uk|de|fr|it|es)/"
+
 # Sales-rank line: optional "Nr." / "nº" / "n." / "#", a number grouped by ',' or
 # '.', then "in" or "en", then the category.
 RANK_LINE = r"(?Us)^(?:Nr\.|nº|n\.|#)?\s*(\d{1,3}(?:[,.]\d{3})*)\s*(?:in|en)\s*(.*)$"
@@ -115,6 +117,55 @@ def amazon_search_hits_all(captures: DataFrame) -> DataFrame:
     )
 
 
+def keyword_trend(captures: DataFrame, top: int = 10) -> DataFrame:
+    """Per site, keyword and day, the first ``top`` distinct products and how they differ from the previous day's.
+
+    A day counts when its first result page was captured with hits; each page is the day's latest such capture.
+    No page adds more than its own first ``top`` products, so only those are kept while choosing.
+    """
+    pages = usable_pages(captures, U.is_amazon_search(F.col("url")) & F.col("url").rlike(AMAZON_SITES))
+    ids = F.slice(F.array_distinct(HITS.search_hits(F.col("html"))), 1, top)
+    parsed = pages.select("url", "capture_id", "captured_at", F.to_date("captured_at").alias("day"), ids.alias("ids"))
+    current = latest_per_key(parsed.filter(F.size("ids") > 0), ["url", "day"]).select(
+        url_site(F.col("url")).alias("site"),
+        F.regexp_extract("url", U.AMAZON_SEARCH_URL, 1).alias("keyword"),
+        F.regexp_extract("url", U.AMAZON_SEARCH_URL, 2).try_cast("int").alias("page_no"),
+        "day",
+        "ids",
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("page_no", "ids")))
+    days = current.groupBy("site", "keyword", "day").agg(in_order.alias("pages"), F.bool_or(F.col("page_no") == 1).alias("complete"))
+    days = days.filter("complete").select("site", "keyword", "day", F.slice(F.array_distinct(F.flatten("pages.ids")), 1, top).alias("ids"))
+    by_day = Window.partitionBy("site", "keyword").orderBy("day")
+    days = days.select("*", F.lag("day").over(by_day).alias("prev_day"), F.lag("ids").over(by_day).alias("before"))
+    return days.select(
+        "site",
+        "keyword",
+        "day",
+        "prev_day",
+        F.size("ids").alias("products"),
+        F.array_except("ids", "before").alias("entered"),
+        F.array_except("before", "ids").alias("dropped"),
+        F.when(F.col("before").isNotNull(), F.size(F.array_intersect("ids", "before"))).alias("kept"),
+    )
+
+
+def keyword_market(details: DataFrame) -> DataFrame:
+    """Price level, competition, demand and its concentration among the distinct products of each keyword and country."""
+    wanted = details.select("keyword", "country", "url", "price", "review_count", "bought_past_month", "fulfilment")
+    products = one_row_per(wanted, ["keyword", "country", "url"])
+    bought = F.col("bought_past_month")
+    return products.groupBy("keyword", "country").agg(
+        F.count("*").alias("products"),
+        F.median("price").cast("double").alias("median_price"),
+        F.median("review_count").cast("double").alias("median_reviews"),
+        F.sum(bought).alias("purchases"),
+        F.sum(F.col("price") * bought).cast("decimal(38,2)").alias("revenue"),
+        (F.max(bought) / F.nullif(F.sum(bought), F.lit(0))).alias("leader_share"),
+        F.avg(F.coalesce(F.col("fulfilment") == "FBA", F.lit(False)).cast("int")).alias("fba_share"),
+    )
+
+
 def sponsored_slots(captures: DataFrame) -> DataFrame:
     """Advert slots, organic hits and repeated products per current search page."""
     current = search_pages(captures).select("url", "slots")

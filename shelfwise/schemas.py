@@ -57,6 +57,7 @@ TABLES = {
     "search_terms": SEARCH_TERMS,
     "bestseller_categories": BESTSELLER_CATEGORIES,
     "page_captures": PAGE_CAPTURES,
+    "search_watch_captures": PAGE_CAPTURES,
     "image_fetches": IMAGE_FETCHES,
     "legacy_sheet_rows": LEGACY_SHEET_ROWS,
 }

@@ -25,6 +25,10 @@ def read_captures(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "page_captures")
 
 
+def read_watch_captures(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "search_watch_captures")
+
+
 def read_search_terms(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "search_terms")
 
