@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import pages
 from shelfwise.functions.labels import to_labels
-from shelfwise.plans import allegro, amazon, analytics, custom, emag, incremental, matching, models, quality, seeds, temu
+from shelfwise.plans import allegro, amazon, analytics, custom, emag, incremental, matching, models, quality, seeds, temu, versions
 from shelfwise.session import ensure_checkpoint_dir, scratch_path
 from shelfwise.streaming import captures as SC
 from shelfwise.streaming import products as SP
@@ -46,6 +46,11 @@ def amazon_keyword_trend(spark: SparkSession, root: str) -> DataFrame:
     return amazon.keyword_trend(T.read_watch_captures(spark, root))
 
 
+def amazon_product_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The history of every Amazon listing as dated versions."""
+    return versions.versions(versions.listing_states(T.read_captures(spark, root)))
+
+
 def amazon_keyword_market(spark: SparkSession, root: str) -> DataFrame:
     """Price level, competition and demand per searched keyword and country, to choose what to sell."""
     return amazon.keyword_market(amazon_detail_stage(spark, root))
