@@ -1,7 +1,8 @@
 """Removing runs of lines that repeat text from earlier on, by winnowing.
 
-A passage is the shortest run of lines from some line on that has at least ``words`` words.  Winnowing selects the
-line with the smallest hash of every passage as its fingerprint, so equal passages always share one,
+A passage is the shortest run of lines with at least ``words`` words that begins at some line, or that ends at
+some line.  Together the two kinds reach every line of a repeated run, from its first to its last.  Winnowing selects
+the line with the smallest hash of every passage as its fingerprint, so equal passages always share one,
 and only passages whose fingerprint occurs elsewhere are looked at further.  Around a shared fingerprint the
 match extends both ways over all passages that hold it: those whose whole content has occurred before, in
 an earlier document or further up, are deleted, and overlapping ones join into one run.  The first
@@ -15,7 +16,7 @@ document and get the same result.  A NULL text stays NULL, a text whose lines al
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwise.llm.texts import kept
@@ -35,18 +36,26 @@ def line_passages(documents: DataFrame, words: int, id_col: str, text_col: str)
     lines = lines.select("_id", "_row", "pos", F.xxhash64("line").alias("hash"), F.regexp_count("line", F.lit(r"\S+")).alias("n")).filter("n > 0")
     order = Window.partitionBy("_id", "_row").orderBy("pos")
     lines = lines.withColumns({
-        "before": F.sum("n").over(order) - F.col("n"),
+        "upto": F.sum("n").over(order),
         # a line's hash together with the next one's, so that sums over a run depend on its order
         "joint": F.shiftrightunsigned(F.xxhash64("hash", F.lead("hash").over(order)), 16),
-    })
-    # words before the line, from its own up to `words` more: exactly the lines of the passage
-    run = Window.partitionBy("_id", "_row").orderBy("before").rangeBetween(0, words - 1)
-    found = lines.select(
-        "_id", "_row", F.col("pos").alias("first"), F.last("pos").over(run).alias("last"), F.min("hash").over(run).alias("mark"),
-        F.sum("n").over(run).alias("n"), F.sum("joint").over(run).alias("_sum"), F.last("joint").over(run).alias("_next"),
-        F.col("hash").alias("_from"), F.last("hash").over(run).alias("_to"),
-    ).filter(F.col("n") >= words)
-    return found.select("_id", "_row", "first", "last", "mark", F.xxhash64(F.col("_sum") - F.col("_next"), "_from", "_to", "n").alias("content"))
+    }).withColumn("before", F.col("upto") - F.col("n"))
+
+    def passage(run: WindowSpec) -> Column:
+        total, inner = F.sum("n").over(run), F.sum("joint").over(run) - F.last("joint").over(run)
+        return F.struct(
+            F.first("pos").over(run).alias("first"), F.last("pos").over(run).alias("last"), F.min("hash").over(run).alias("mark"), total.alias("n"),
+            F.xxhash64(inner, F.first("hash").over(run), F.last("hash").over(run), total).alias("content"),
+        )
+
+    # less than `words` words lie between the line and any other of its passage: exactly the lines needed
+    place = Window.partitionBy("_id", "_row")
+    begun, ended = passage(place.orderBy("before").rangeBetween(0, words - 1)), passage(place.orderBy("upto").rangeBetween(1 - words, 0))
+    found = lines.select("_id", "_row", F.col("n").alias("_own"), begun.alias("_begun"), ended.alias("_ended"))
+    # a passage that is too short without its last line is also the one that begins at its first
+    new = F.col("_ended.n") - F.col("_own") >= words
+    found = found.select("_id", "_row", F.explode(F.array("_begun", F.when(new, F.col("_ended")))).alias("_passage")).filter(F.col("_passage.n") >= words)
+    return found.select("_id", "_row", *(F.col(f"_passage.{c}").alias(c) for c in ("first", "last", "mark", "content")))
 
 
 def repeated_runs(documents: DataFrame, words: int = WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -103,6 +103,17 @@ def test_later_repeated_passages_go(spark):
     assert drop_repeated_lines(table(spark, texts).limit(0)).count() == 0
 
 
+def test_repeated_runs_go_to_their_last_line(spark):
+    draw = random.Random(16)
+    line = lambda n: " ".join(words(draw, n))
+    run, other = [line(25), line(25), line(3)], [line(4), line(60), line(5), line(44), "", line(2)]
+    own = [line(7) for _ in range(4)]
+    texts = ["\n".join(t) for t in ([*run, own[0], *other], run, [own[1], *other, own[2], *run, own[3]], [own[0], run[1], run[2]])]
+    rows = {r.doc_id: r for r in drop_repeated_lines(table(spark, texts)).collect()}
+    assert [rows[i].text for i in range(4)] == [texts[0], "", "\n".join(own[1:]), texts[3]]
+    assert [rows[i].removed_lines for i in range(4)] == [0, 3, 9, 0]
+
+
 def brute_classes(texts):
     sets = []
     for t in texts:
