@@ -5,8 +5,9 @@
 2. Windows and items get a 64-bit SimHash of their words.  The bits are cut into six blocks.  Two fingerprints
    that differ in at most ``RADIUS`` = 11 bits have a block that differs in at most one, so an equi-join of the
    windows' blocks with the items' blocks and their one-bit neighbours finds all of them.
-3. Pairs within the radius are verified by the exact weighted Jaccard similarity of their shingles.  Shingles that
-   many items share weigh less.
+3. Pairs within the radius are verified by the exact Jaccard similarity of their shingles, plain and weighted; the
+   greater one counts.  In the weighted one shingles that many items share weigh less, so an item is also found
+   by what only it says; the plain one finds near copies of items that have most of their text in common.
 
 Words are compared in lower case without punctuation.  Everything is DataFrame operations.  Items of fewer
 than five words and NULL texts match nothing.
@@ -63,9 +64,10 @@ def blocks(code: Column, near: bool) -> Column:
 def contaminated(documents: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """(id, item id, similarity) of every document and item of which it holds a window of similarity 0.8 or more.
 
-    Repeated rows count once; NULL ids are values like others.
+    Repeated rows count once, also those of ``items``; NULL ids are values like others.
     """
-    item = items.select(F.col(item_id).alias("_item"), words_of(F.col(item_text)).alias("_words")).filter(F.size("_words") >= SHINGLE)
+    item = items.select(F.col(item_id).alias("_item"), F.col(item_text).alias("_text")).distinct()
+    item = item.select("_item", F.xxhash64("_item", "_text").alias("_item_row"), words_of(F.col("_text")).alias("_words")).filter(F.size("_words") >= SHINGLE)
     item = kept(item.withColumns({"_size": F.size("_words"), "_set": shingle_hashes(F.col("_words")), "_code": simhash(F.col("_words"))}))
     shingles = item.select("_size", F.posexplode("_set").alias("_at", "_shingle")).distinct()
     few = shingles.count() <= BROADCAST_SHINGLES
@@ -83,19 +85,20 @@ def contaminated(documents: DataFrame, items: DataFrame, id_col: str = "doc_id",
 
     # the items are few rows per window; neighbours are made on their side only
     left = coded.select("*", F.explode(blocks(F.col("_window_code"), False)).alias("_key"))
-    right = item.select("_item", "_set", "_code", F.explode(blocks(F.col("_code"), True)).alias("_key"))
+    right = item.select("_item", "_item_row", "_set", "_code", F.explode(blocks(F.col("_code"), True)).alias("_key"))
     near = left.join(right, "_key").filter(F.bit_count(F.col("_window_code").bitwiseXOR(F.col("_code"))) <= RADIUS)
 
     # a shingle weighs one over the number of items that hold it; one that no item holds weighs 1
-    shared = item.select("_item", F.explode(F.array_distinct("_set")).alias("_shingle"))
+    shared = item.select("_item_row", F.explode(F.array_distinct("_set")).alias("_shingle"))
     weight = shared.join(shared.groupBy("_shingle").agg((1 / F.count("*")).alias("_weight")), "_shingle")
-    weighed = weight.groupBy("_item").agg(F.map_from_entries(F.collect_list(F.struct("_shingle", "_weight"))).alias("_weights"))
+    weighed = weight.groupBy("_item_row").agg(F.map_from_entries(F.collect_list(F.struct("_shingle", "_weight"))).alias("_weights"))
 
     def mass(hashes: Column) -> Column:
         return F.aggregate(hashes, F.lit(0.0), lambda n, h: n + F.coalesce(F.try_element_at("_weights", h), F.lit(1.0)))
 
-    both = near.join(weighed, "_item")
-    similarity = mass(F.array_intersect("_window", "_set")) / mass(F.array_union("_window", "_set"))
+    both = near.join(weighed, "_item_row")
+    common, joint = F.array_intersect("_window", "_set"), F.array_union("_window", "_set")
+    similarity = F.greatest(F.size(common) / F.size(joint), mass(common) / mass(joint))
     found = both.select(F.col("_id").alias(id_col), F.col("_item").alias(item_id), similarity.alias("similarity"))
     return found.filter(F.col("similarity") >= SIMILARITY).groupBy(id_col, item_id).agg(F.max("similarity").alias("similarity"))
 

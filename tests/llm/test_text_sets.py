@@ -189,3 +189,16 @@ def test_documents_with_benchmark_passages(spark):
     assert found == {(0, 0), (1, 1), (2, 2), (8, 0), (8, 1)}
     assert sorted(r.doc_id for r in drop_contaminated(docs, bench).collect()) == [3, 4, 5, 6, 7]
     assert contaminated(docs.limit(0), bench).count() == 0 and contaminated(docs, bench.limit(0)).count() == 0
+
+
+def test_near_copies_of_items_that_share_text_are_found(spark):
+    draw = random.Random(18)
+    shared, single = words(draw, 95), " ".join(words(draw, 20))
+    items = [(i, " ".join([*shared, *words(draw, 5)])) for i in range(5)]
+    copy = items[2][1].split()
+    copy[50] = "changed"
+    docs = table(spark, [" ".join([*words(draw, 30), *copy, *words(draw, 30)]), f"{single} {' '.join(words(draw, 9))}", " ".join(words(draw, 80))])
+    bench = spark.createDataFrame([*items, *items, (None, single), (None, single)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in contaminated(docs, bench).collect()}
+    assert {(0, 2), (1, None)} <= set(found) <= {*((0, i) for i in range(5)), (1, None)}
+    assert found[0, 2] >= 91 / 101 and found[1, None] == 1
