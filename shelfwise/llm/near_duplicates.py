@@ -12,6 +12,8 @@ Two texts are similar when the Jaccard index of their sets of five-word shingles
 4. MinHash values of a candidate pair are compared a few at a time, and the pair is dropped as soon as the
    posterior probability that its similarity reaches 0.8 falls below ``TOLERANCE``.
 5. The exact similarity of the remaining pairs is computed from their shingles.  Connected nodes are a class.
+6. The links of a text are counted among all texts of its class.  Large classes are dealt to tasks block by block, and
+   only a number per text leaves them, never the pairs.
 
 Texts of one to four words have one shingle, all their words.  Texts without words (NULL, empty, blank) are
 similar to nothing, each is a class of its own.
@@ -37,6 +39,8 @@ TOLERANCE = 1e-4
 STEP = 12
 #: comparisons of a bucket that one task makes; larger buckets are split
 PART = 10_000_000
+#: most texts and shingles in a block of a class; two blocks are compared by one task
+BLOCK_TEXTS, BLOCK_SHINGLES = 2_000, 2_000_000
 CHUNK_CHARS = 500_000
 
 _draw = np.random.default_rng(3)
@@ -138,8 +142,8 @@ def prune(pairs: DataFrame) -> DataFrame:
     return map_batches(pairs.select("_a", "_b", "_sa", "_sb"), "_a binary, _b binary", start)
 
 
-def similar_nodes(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The pairs whose exact similarity is 0.8 or more."""
+def similar_nodes(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """(the pairs whose exact similarity is 0.8 or more, the shingles of every node of ``pairs``)."""
     ends = pairs.select(F.explode(F.array("_a", "_b")).alias("_node")).distinct()
     wanted = nodes.join(ends, "_node", "left_semi").select(F.col("_row").alias("_of"))
     texts = documents.select(F.xxhash64(id_col, text_col).alias("_of"), F.col(text_col).alias("_text")).join(wanted, "_of", "left_semi")
@@ -170,7 +174,47 @@ def similar_nodes(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, id_c
         return step
 
     full = pairs.join(sets.select(F.col("_node").alias("_a"), F.col("_set").alias("_x")), "_a").join(sets.select(F.col("_node").alias("_b"), F.col("_set").alias("_y")), "_b")
-    return map_batches(full.select("_a", "_b", "_x", "_y"), "_a binary, _b binary", verify)
+    return map_batches(full.select("_a", "_b", "_x", "_y"), "_a binary, _b binary", verify), sets
+
+
+def similar_in_blocks(table: pa.Table) -> pa.Table:
+    """(_node, n_links): with how many texts of the other block each text is similar, or of its own if there is only one."""
+    sets = [np.frombuffer(x, np.uint64) for x in table.column("_set").to_pylist()]
+    n, sizes = len(sets), np.array([len(x) for x in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = held[column] > 1
+    owner, column = np.repeat(np.arange(n), sizes)[shared], (np.cumsum(held > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    part, low, high = (table.column(c).to_numpy() for c in ("_part", "_low", "_high"))
+    a, b = np.flatnonzero(part == low), np.flatnonzero(part == high)
+    columns = int(column[-1]) + 1 if len(column) else 0
+    both, width = np.zeros((len(a), len(b)), np.float32), max(1, min(columns, (1 << 24) // n))
+    for begin in range(0, columns, width):
+        own = slice(*np.searchsorted(column, (begin, begin + width)))
+        holds = np.zeros((n, width), np.float32)
+        holds[owner[own], column[own] - begin] = 1
+        both += holds[a] @ holds[b].T
+    similar = both >= SIMILARITY * (sizes[a][:, None] + sizes[b] - both.astype(float))
+    links = np.zeros(n, np.int64)
+    if low[0] == high[0]:
+        links[a] = similar.sum(1) - 1  # without itself
+    else:
+        links[a], links[b] = similar.sum(1), similar.sum(0)
+    return pa.table({"_node": table.column("_node"), "n_links": links})
+
+
+def links_in_classes(labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """(_node, n_links) of every node that is in a class with others."""
+    members = labels.select("_node", "_root").unionByName(labels.select(F.col("_root").alias("_node"), "_root")).distinct()
+    placed = members.join(sets, "_node")
+    sizes = placed.groupBy("_root").agg(F.count("*").alias("_n"), F.sum(F.octet_length("_set") / 8).alias("_shingles"))
+    parts = F.greatest(F.ceil(F.col("_n") / BLOCK_TEXTS), F.ceil(F.col("_shingles") / BLOCK_SHINGLES)).cast("int")
+    placed = placed.join(sizes.select("_root", parts.alias("_parts")), "_root").withColumn("_part", F.pmod(F.hash("_node"), "_parts"))
+    dealt = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    dealt = dealt.select("_root", F.least("_part", "_other").alias("_low"), F.greatest("_part", "_other").alias("_high"), "_part", "_node", "_set")
+    found = dealt.groupBy("_root", "_low", "_high").applyInArrow(similar_in_blocks, "_node binary, n_links bigint")
+    return found.groupBy("_node").agg(F.sum("n_links").alias("n_links"))
 
 
 def classes_of(links: DataFrame) -> DataFrame:
@@ -205,8 +249,7 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     """(id, _row, class_id, n_links) of every row.
 
     ``class_id`` is the smallest id of the texts that similarity connects, ``n_links`` the number of different
-    texts that the join found similar to the row's own, copies of it not counted; texts that are in one class already are not
-    all compared with each other.  ``_row`` is a hash of id and text.
+    texts of the class that are similar to the row's own, copies of it not counted.  ``_row`` is a hash of id and text.
     """
     rows = kept(signatures(documents, id_col, text_col))
     nodes = kept(rows.filter("_node is not null").groupBy("_node").agg(F.min("_row").alias("_row"), *(F.first(c).alias(c) for c in ("_signature", "_bits", "_more_bits"))))
@@ -222,16 +265,16 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     pairs = members.join(hubs, "_bucket").filter("_node <> _hub").select(F.least("_node", "_hub").alias("_a"), F.greatest("_node", "_hub").alias("_b")).distinct()
     pairs = kept(pairs)
 
-    def similar(pairs: DataFrame) -> DataFrame:
+    def similar(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
         signed = pairs.join(nodes.select(F.col("_node").alias("_a"), F.col("_signature").alias("_sa")), "_a").join(nodes.select(F.col("_node").alias("_b"), F.col("_signature").alias("_sb")), "_b")
-        return kept(similar_nodes(documents, nodes, kept(prune(signed)), id_col, text_col))
+        links, sets = similar_nodes(documents, nodes, kept(prune(signed)), id_col, text_col)
+        return kept(links), sets
 
-    near_hubs = similar(pairs)
+    near_hubs, sets = similar(pairs)
     classes = classes_of(near_hubs)
-    between = similar(pairs_between_classes(members, classes, nodes).join(pairs, ["_a", "_b"], "left_anti"))
-    links = near_hubs.unionByName(between)
+    between, more_sets = similar(pairs_between_classes(members, classes, nodes).join(pairs, ["_a", "_b"], "left_anti"))
     labels = classes_of(between.unionByName(classes.select(F.col("_root").alias("_a"), F.col("_node").alias("_b"))))
-    degree = links.select(F.explode(F.array("_a", "_b")).alias("_node")).groupBy("_node").agg(F.count("*").alias("n_links"))
+    degree = links_in_classes(labels, sets.unionByName(more_sets.join(sets, "_node", "left_anti")))
     placed = rows.select("_id", "_row", "_node").join(labels, "_node", "left").join(degree, "_node", "left").withColumn("_root", F.coalesce("_root", "_node"))
     least = placed.filter("_root is not null").groupBy("_root").agg(F.min("_id").alias("_least"))
     named = placed.join(least, "_root", "left")

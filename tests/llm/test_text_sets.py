@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from shelfwise.llm import near_duplicates
 from shelfwise.llm.decontamination import contaminated, drop_contaminated
 from shelfwise.llm.line_dedup import drop_repeated_lines
 from shelfwise.llm.near_duplicates import near_duplicate_classes, one_of_each
@@ -155,6 +156,20 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert one_of_each(nameless).count() == 2
 
 
+@pytest.mark.parametrize("block", [2_000, 7])
+def test_links_are_counted_among_all_texts_of_a_class(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    draw = random.Random(19)
+    texts = ["one two", "one two", "alone"]
+    for n in (40, 2, 3):
+        base = words(draw, 150)
+        texts += [" ".join(f"new{k}" if i in draw.sample(range(150), 2) else w for i, w in enumerate(base)) for k in range(n)]
+    sets = {t: {tuple(t.split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))} for t in texts}
+    expected = [sum(t != u and len(sets[t] & b) >= 0.8 * len(sets[t] | b) for u, b in sets.items()) for t in texts]
+    assert max(expected) > 20
+    assert {r.doc_id: r.n_links for r in near_duplicate_classes(table(spark, texts)).collect()} == dict(enumerate(expected))
+
+
 def test_two_families_joined_by_outlying_members_are_one_class(spark):
     draw = random.Random(17)
     texts = []
