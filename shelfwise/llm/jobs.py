@@ -13,9 +13,11 @@ from shelfwise.llm.line_dedup import drop_repeated_lines
 from shelfwise.llm.near_duplicates import near_duplicate_classes
 from shelfwise.llm.ngram_lm import learn_ngrams, score_texts
 from shelfwise.llm.packing import pack_documents
+from shelfwise.llm.pair_codec import decode_ids, encode_texts
 from shelfwise.llm.quality_model import learn_quality, score_quality
 from shelfwise.llm.quality_rules import judge_quality
 from shelfwise.llm.texts import fold
+from shelfwise.llm.token_alignment import align_tokens, with_link_counts
 from shelfwise.llm.token_count import token_counts
 from shelfwise.llm.url_filter import judge_urls, learn_urls, matching_rule, url_parts
 
@@ -97,3 +99,19 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     model, words = learn_ngrams(documents.filter(fold("doc_id", 7) != 2))
     scored = score_texts(documents, model, words)
     return scored.withColumn("held_out", fold("doc_id", 7) == 2)
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each other in every document, and how common their links are."""
+    aligned = align_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    fingerprint = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = with_link_counts(aligned.withColumn("groups_sha256", fingerprint).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document, with fingerprints of their ids and of the text decoded from them."""
+    vocabulary = _tokenizer("word_bpe_49k.json")
+    coded = decode_ids(encode_texts(_table(spark, folder, "documents"), vocabulary), vocabulary)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import ensure_checkpoint_dir
+from shelfwise.session import ensure_checkpoint_dir, scratch_path
 
 
 def texts_of(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: str) -> DataFrame:
@@ -23,19 +24,22 @@ def fold(id_col: str | Column, folds: int) -> Column:
     return F.crc32(F.coalesce(column.cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def map_batches(frame: DataFrame, schema: str, start: Callable[[], Callable[[pa.RecordBatch], list]]) -> DataFrame:
+def map_batches(frame: DataFrame, schema: str, start: Callable[[], Callable[[pa.RecordBatch], list]], chars: int = 0) -> DataFrame:
     """Run a function over the Arrow batches of every partition.
 
     ``start`` runs once per task and returns the function, which gets a batch and returns the output
-    columns in the order of ``schema``.
+    columns in the order of ``schema``.  With ``chars`` a batch is cut into runs of rows whose texts (its second
+    column) have about so many characters together, so that memory does not depend on the rows in a batch.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = start()
         for batch in batches:
-            if batch.num_rows:
-                columns = step(batch)
-                yield pa.RecordBatch.from_arrays([_array(c) for c in columns], names=names)
+            lengths = pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_pylist() if chars else ()
+            for a, b in runs(lengths, chars) if chars else ((0, batch.num_rows),):
+                if b > a:
+                    columns = step(batch.slice(a, b - a))
+                    yield pa.RecordBatch.from_arrays([_array(c) for c in columns], names=names)
 
     names = [part.split()[0] for part in schema.split(", ")]
     return frame.mapInArrow(run, schema)
@@ -70,6 +74,13 @@ def kept(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """Like :func:`kept`, as compressed Parquet: for wide rows of which later steps read a few columns each."""
+    path = scratch_path(frame.sparkSession, "rows")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(x, -35.0, 35.0)))
 
