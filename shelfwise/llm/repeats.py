@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfwise.llm.texts import id_type, map_batches, text_bytes, utf8, word_codes
+from shelfwise.llm.texts import id_type, map_batches, spread, text_bytes, utf8, word_codes, written
 
 MIN_WORDS, MIN_PERIODS = 24, 3
 #: the least distance between boundaries; runs of all shorter periods are at least two of them longer than the period
 LEAST = 8
 CHUNK_CHARS = 2_000_000
-TILE = "struct<low:int,high:int,stride:int,begin:int,boundary:int,words:array<int>>"
+TILE = "struct<low:int,high:int,stride:int,begin:int,boundary:int,words:array<bigint>>"
 
 
 def octaves(longest: int) -> list[tuple[int, int, int]]:
@@ -107,32 +107,32 @@ def solve(words: list[int], boundary: int, low: int, high: int, stride: int) ->
     return [(q, boundary - min(boundary, behind[top - boundary - q]), boundary + ahead[q]) for q in periods]
 
 
-def scan(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(_id, _row, _text, _tiles): every row with its words joined by one blank, and the tiles that may hold a run."""
+def scan(documents: DataFrame, suspects: bool, id_col: str, text_col: str) -> DataFrame:
+    """(_id, _row, _text, _tiles): the rows with tiles that may hold a run, or all others; words are joined by one blank."""
 
     def start():
         def step(batch):
-            texts = batch.column(1)
-            data, bounds = text_bytes(texts)
-            starts, owner, codes = word_codes(data, bounds)
-            ends = np.cumsum(np.bincount(owner, minlength=len(texts)))
+            starts, owner, codes = word_codes(*text_bytes(batch.column(1)))
+            ends = np.cumsum(np.bincount(owner, minlength=batch.num_rows))
             text, octave, boundary = open_tiles(codes, owner, ends)
-            tiles: list[list[dict]] = [[] for _ in range(len(texts))]
-            if len(text):
-                ranks = np.unique(codes, return_inverse=True)[1].astype(np.int32)
-                scales = octaves(int(np.diff(np.append(0, ends)).max()))
-                for i, k, m in zip(text.tolist(), octave.tolist(), boundary.tolist(), strict=True):
-                    low, high, stride = scales[k]
-                    first, size = (ends[i - 1] if i else 0), ends[i] - (ends[i - 1] if i else 0)
-                    begin = max(0, m - stride)
-                    words = ranks[first + begin : first + min(size, m + 2 * stride + high)]
-                    tiles[i].append({"low": low, "high": high, "stride": stride, "begin": begin, "boundary": m - begin, "words": words})
-            joined = pa.array([b" ".join(t.split()) for t in utf8(texts)], pa.binary()).cast(pa.string())
-            return [batch.column(0), batch.column(2), joined, pa.array(tiles, tile_type)]
+            held = np.bincount(text, minlength=batch.num_rows)
+            rows = np.flatnonzero((held > 0) == suspects)
+            batch = batch.take(pa.array(rows))
+            joined = pa.array([b" ".join(t.split()) for t in utf8(batch.column(1))], pa.binary()).cast(pa.string())
+            if not suspects:
+                return [batch.column(0), batch.column(2), joined, pa.nulls(len(rows), tile_type)]
+            low, high, stride = np.array(octaves(int(np.diff(ends, prepend=0).max(initial=MIN_WORDS)))).T[:, octave]
+            begin = np.maximum(0, boundary - stride)
+            size = np.minimum(np.diff(ends, prepend=0)[text], boundary + 2 * stride + high) - begin
+            words = codes.view(np.int64)[spread((ends - np.diff(ends, prepend=0))[text] + begin, size)]
+            numbers = [pa.array(x.astype(np.int32)) for x in (low, high, stride, begin, boundary - begin)]
+            words = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array(words))
+            tiles = pa.StructArray.from_arrays([*numbers, words], fields=list(tile_type.value_type))
+            return [batch.column(0), batch.column(2), joined, pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(held[rows])), pa.int32()), tiles)]
 
         return step
 
-    tile_type = pa.list_(pa.struct([(n, pa.int32()) for n in ("low", "high", "stride", "begin", "boundary")] + [("words", pa.list_(pa.int32()))]))
+    tile_type = pa.list_(pa.struct([(n, pa.int32()) for n in ("low", "high", "stride", "begin", "boundary")] + [("words", pa.list_(pa.int64()))]))
     rows = documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.xxhash64(id_col, text_col).alias("_row"))
     return map_batches(rows, f"_id {id_type(documents, id_col)}, _row bigint, _text string, _tiles array<{TILE}>", start, CHUNK_CHARS)
 
@@ -181,13 +181,13 @@ def periodic_runs(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     ``runs`` lists (start, period, length) in words, by start, then period.  ``collapsed`` is the text with its words
     joined by one blank, each run cut down to its first period; it is empty where there are no words.
     """
-    seen = scan(documents, id_col, text_col)
-    runs = stitched(seen.select("_id", "_row", F.explode("_tiles").alias("_tile")))
-    suspects = seen.filter(F.size("_tiles") > 0).select("_id", "_row", "_text")
+    suspects = written(scan(documents, True, id_col, text_col))
+    runs = stitched(suspects.select("_id", "_row", F.explode("_tiles").alias("_tile")))
+    suspects = suspects.select("_id", "_row", "_text")
     found = suspects.join(runs.select(F.col("_id").alias("_of"), F.col("_row").alias("_of_row"), "runs"), (F.col("_row") == F.col("_of_row")) & F.col("_id").eqNullSafe(F.col("_of")), "left")
     none = F.array().cast("array<struct<start:bigint,period:bigint,length:bigint>>")
     found = found.withColumn("runs", F.coalesce("runs", none))
-    plain = seen.filter(F.size("_tiles") == 0).select(F.col("_id").alias(id_col), none.alias("runs"), F.col("_text").alias("collapsed"))
+    plain = scan(documents, False, id_col, text_col).select(F.col("_id").alias(id_col), none.alias("runs"), F.col("_text").alias("collapsed"))
     return plain.unionByName(found.select(F.col("_id").alias(id_col), "runs", without_repeats("_text", "runs").alias("collapsed")))
 
 

@@ -17,38 +17,41 @@ Every row has one result, repeated rows included, and each counts as a document.
 
 from __future__ import annotations
 
+import json
+import os
 import re
 import uuid
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shelfwise.llm.merges import byte_symbols
-from shelfwise.llm.texts import id_type, map_batches, texts_of, written
+from shelfwise.llm.merges import PairMerges, byte_symbols
+from shelfwise.llm.texts import id_type, map_batches, spread, texts_of, written
+from shelfwise.llm.token_count import PRE_TOKEN
 
 #: a blank between two parts of a text
 BETWEEN = re.compile(r"(?<=\S) (?=[\s\S])")
-BLOCK_CHARS = 6_000_000
+PRE_TOKENS = regex.compile(PRE_TOKEN).findall
+BLOCK_CHARS = 2_000_000
+REMEMBERED_PARTS = 300_000
 #: a link is the first side's id shifted by this many bits, plus the second side's
 SHIFT = 32
 
 
-def spread(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The places of several stretches of an array, one after the other."""
-    return np.repeat(begins - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-
-
 class Aligner:
     """Aligns a byte-level vocabulary (the text of its JSON file) with a SentencePiece model (the bytes of its file)."""
 
     def __init__(self, first: str, second: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.first = Tokenizer.from_str(first)
         self.first.encode_special_tokens = True
+        self.merges = PairMerges(json.loads(first)["model"])
         self.second = SentencePieceProcessor(model_proto=second)
         letters = {c: b for b, c in enumerate(byte_symbols())}
         names = [self.first.id_to_token(i) for i in range(self.first.get_vocab_size())]
@@ -60,23 +63,51 @@ class Aligner:
             [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)],
         )
         self.sizes = [np.array([len(b) for b in side]) for side in self.bytes]
+        # both sides' ids of the parts met so far, as bytes; none for parts that a side doesn't give back
+        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
         self.names = np.array([str(i) for i in range(max(len(names), len(pieces)))], object)
 
-    def tokens(self, parts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-        """(both sides' ids, how many each part has, which parts both sides give back byte by byte); a blank stands before every part."""
-        sides = [e.ids for e in self.first.encode_batch_fast([f" {p}" for p in parts], add_special_tokens=False)], self.second.encode(parts, num_threads=1)
-        whole = [f" {p}".encode() for p in parts]
-        good = np.ones(len(parts), bool)
-        for ids, known in zip(sides, self.bytes, strict=True):
-            if b"".join(map(known.__getitem__, chain.from_iterable(ids))) != b"".join(whole):
-                good &= [b"".join(map(known.__getitem__, own)) == text for own, text in zip(ids, whole, strict=True)]
-        counts = [np.fromiter(map(len, ids), np.int64, len(ids)) * good for ids in sides]
-        flat = [np.fromiter(chain.from_iterable(own for own, fine in zip(ids, good, strict=True) if fine), np.int64, int(n.sum())) for ids, n in zip(sides, counts, strict=True)]
-        return flat, counts, good
+    def first_ids(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all parts in order, how many each has): ASCII parts are merged together, the tokenizer encodes the others."""
+        plain = np.fromiter(map(str.isascii, parts), bool, len(parts))
+        words = [PRE_TOKENS(f" {p}") for p in parts if p.isascii()]
+        flat = list(chain.from_iterable(words))
+        symbols, sizes = self.merges.merge(np.frombuffer("".join(flat).encode(), np.uint8), np.fromiter(map(len, flat), np.int64, len(flat)))
+        others = [e.ids for e in self.first.encode_batch_fast([f" {p}" for p in parts if not p.isascii()], add_special_tokens=False)]
+        counts = np.zeros(len(parts), np.int64)
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        counts[plain] = np.diff(np.append(0, np.append(0, np.cumsum(sizes))[ends]))
+        counts[~plain] = np.fromiter(map(len, others), np.int64, len(others))
+        ids, from_merges = np.empty(int(counts.sum()), np.int64), np.repeat(plain, counts)
+        ids[from_merges], ids[~from_merges] = symbols, np.fromiter(chain.from_iterable(others), np.int64)
+        return ids, counts
+
+    def learn(self, parts: list[str]) -> None:
+        """Encode parts not met so far; a blank stands before every part."""
+        second = self.second.encode(parts, num_threads=1)
+        numbers = np.fromiter(map(len, second), np.int64, len(second))
+        sides = self.first_ids(parts), (np.fromiter(chain.from_iterable(second), np.int64, int(numbers.sum())), numbers)
+        whole, good = [f" {p}".encode() for p in parts], [True] * len(parts)
+        cuts = [np.append(0, np.cumsum(number)).tolist() for _, number in sides]
+        for (ids, _), cut, known in zip(sides, cuts, self.bytes, strict=True):
+            back = list(map(known.__getitem__, ids.tolist()))
+            if b"".join(back) != b"".join(whole):
+                good = [fine and b"".join(back[a:b]) == text for fine, a, b, text in zip(good, cut, cut[1:], whole)]
+        for (ids, _), cut, known in zip(sides, cuts, self.known, strict=True):
+            data = ids.astype(np.int32).tobytes()
+            known.update((p, data[4 * a : 4 * b] if fine else b"") for p, fine, a, b in zip(parts, good, cut, cut[1:]))
+
+    def tokens(self, parts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Both sides' ids of all parts in order, and how many each part has."""
+        if len(self.known[0]) > REMEMBERED_PARTS:
+            self.known = {}, {}
+        self.learn([p for p in parts if p not in self.known[0]])
+        own = [list(map(known.__getitem__, parts)) for known in self.known]
+        return [np.frombuffer(b"".join(x), np.int32).astype(np.int64) for x in own], [np.fromiter(map(len, x), np.int64, len(x)) // 4 for x in own]
 
     def align(self, parts: list[str]) -> dict:
         """Everything that a document needs to know of its parts."""
-        ids, counts, good = self.tokens(parts)
+        ids, counts = self.tokens(parts)
         length = [size[own] for size, own in zip(self.sizes, ids, strict=True)]
         end = [np.cumsum(n) for n in length]
         begin = [e - n for e, n in zip(end, length, strict=True)]
@@ -103,7 +134,7 @@ class Aligner:
         many = np.searchsorted(begin[1], end[0], "left") - low
         links = (np.repeat(ids[0], many) << SHIFT) | ids[1][spread(low, many)]
         return {
-            "good": good, "n_a": counts[0], "n_b": counts[1], "n_groups": groups, "links": links,
+            "good": counts[0] > 0, "n_a": counts[0], "n_b": counts[1], "n_groups": groups, "links": links,
             "n_links": np.bincount(np.repeat(np.arange(len(parts)), counts[0]), many, len(parts)).astype(np.int64),
             "groups": ["".join(text[a:b]) for a, b in zip(cuts, cuts[1:])],
         }
