@@ -89,8 +89,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The class of near-duplicates that every document belongs to, and how many texts it is linked with."""
-    return near_duplicate_classes(_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
+    """The class of near-duplicates that every document belongs to, and a similar text that links it with the class."""
+    return near_duplicate_classes(_table(spark, folder, "documents")).drop("_row")
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

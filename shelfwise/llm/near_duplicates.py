@@ -5,15 +5,14 @@ Two texts are similar when the Jaccard index of their sets of five-word shingles
 1. Texts of equal words are one node, so copies cost nothing beyond their first scan.
 2. Each node gets ``BANDS x ROWS`` MinHash values.  Nodes that agree in a band share a bucket; at similarity 0.8 a
    pair shares none with probability 7e-5.
-3. A bucket is not joined with itself.  Its members are compared with its ``HUBS`` most central ones: those that share
-   the most buckets with others, which in a family of near copies are the ones closest to their common origin.
-   Buckets of up to ``HUBS + 1`` nodes are thereby compared completely.  In larger ones the members that are
-   still in different classes are compared afterwards, so no class stays apart because of the hubs.
+3. A bucket is not joined with itself.  Its members are compared with its most central ones, the hubs: those that share
+   the most buckets with others, which in a family of near copies are the ones closest to their common origin.  Classes
+   are formed, and buckets that still hold several classes go on with more hubs, comparing only members of different
+   classes, until every bucket is of one class or all its members have been hubs.  So that many texts just short of
+   similar do not all become candidates of each other, these rounds compare a finer sketch of 1,024 bits.
 4. MinHash values of a candidate pair are compared a few at a time, and the pair is dropped as soon as the
    posterior probability that its similarity reaches 0.8 falls below ``TOLERANCE``.
 5. The exact similarity of the remaining pairs is computed from their shingles.  Connected nodes are a class.
-6. The links of a text are counted among all texts of its class.  Large classes are dealt to tasks block by block, and
-   only a number per text leaves them, never the pairs.
 
 Texts of one to four words have one shingle, all their words.  Texts without words (NULL, empty, blank) are
 similar to nothing, each is a class of its own.
@@ -21,7 +20,9 @@ similar to nothing, each is a class of its own.
 
 from __future__ import annotations
 
-from math import comb
+from functools import reduce
+from math import exp, lgamma, log
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +35,18 @@ from shelfwise.operators.components import component_labels
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
-HUBS = 5
+#: hubs of the first round, and how many times more each later one has
+HUBS, MORE_HUBS = 5, 16
+#: bits of the sketch that later rounds compare
+FINE = 1024
 TOLERANCE = 1e-4
 STEP = 12
-#: comparisons of a bucket that one task makes; larger buckets are split
-PART = 10_000_000
-#: most texts and shingles in a block of a class; two blocks are compared by one task
-BLOCK_TEXTS, BLOCK_SHINGLES = 2_000, 2_000_000
 CHUNK_CHARS = 500_000
 
 _draw = np.random.default_rng(3)
 FACTORS = _draw.integers(1, 2**32, BANDS * ROWS, np.uint32) | np.uint32(1)
 SHIFTS = _draw.integers(0, 2**32, BANDS * ROWS, np.uint32)
+FINE_FACTORS = _draw.integers(1, 2**32, FINE, np.uint32) | np.uint32(1)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -117,7 +118,8 @@ def fewest_matches(compared: int, share: float = SIMILARITY) -> int:
     """The fewest equal values among ``compared`` at which an expected ``share`` of them is not yet ruled out, given a uniform prior."""
     chance = 0.0
     for m in range(compared + 1):
-        chance += comb(compared + 1, m) * share**m * (1 - share) ** (compared + 1 - m)
+        ways = lgamma(compared + 2) - lgamma(m + 1) - lgamma(compared + 2 - m)
+        chance += exp(ways + m * log(share) + (compared + 1 - m) * log(1 - share))
         if chance >= TOLERANCE:
             return m
     return compared
@@ -142,11 +144,31 @@ def prune(pairs: DataFrame) -> DataFrame:
     return map_batches(pairs.select("_a", "_b", "_sa", "_sb"), "_a binary, _b binary", start)
 
 
-def similar_nodes(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
-    """(the pairs whose exact similarity is 0.8 or more, the shingles of every node of ``pairs``)."""
-    ends = pairs.select(F.explode(F.array("_a", "_b")).alias("_node")).distinct()
-    wanted = nodes.join(ends, "_node", "left_semi").select(F.col("_row").alias("_of"))
-    texts = documents.select(F.xxhash64(id_col, text_col).alias("_of"), F.col(text_col).alias("_text")).join(wanted, "_of", "left_semi")
+def texts_of_nodes(documents: DataFrame, nodes: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(_of, _text): a text of each wanted node, and of the rows equal to it."""
+    rows = nodes.join(wanted, "_node", "left_semi").select(F.col("_row").alias("_of"))
+    return documents.select(F.xxhash64(id_col, text_col).alias("_of"), F.col(text_col).alias("_text")).join(rows, "_of", "left_semi")
+
+
+def fine_sketches(texts: DataFrame) -> DataFrame:
+    """(_node, _fine): one bit of each of ``FINE`` MinHash values, as 64-bit numbers."""
+
+    def start():
+        def step(batch):
+            codes, cuts, sums = shingles(*text_bytes(batch.column(1)))
+            short = (codes >> np.uint64(32)).astype(np.uint32)
+            bits = np.stack([np.minimum.reduceat(short * factor, cuts[:-1]) >> 12 & 1 for factor in FINE_FACTORS], axis=1)
+            fine = np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
+            return [pa.array([sums[:, i].tobytes() for i in range(batch.num_rows)], pa.binary()), pa.array(list(fine), pa.list_(pa.int64()))]
+
+        return step
+
+    return map_batches(texts, "_node binary, _fine array<bigint>", start, CHUNK_CHARS).dropDuplicates(["_node"])
+
+
+def similar_nodes(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(_a, _b, _similarity) of the pairs whose exact similarity is 0.8 or more."""
+    texts = texts_of_nodes(documents, nodes, pairs.select(F.explode(F.array("_a", "_b")).alias("_node")).distinct(), id_col, text_col)
 
     def start():
         def step(batch):
@@ -163,58 +185,19 @@ def similar_nodes(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, id_c
 
     def verify():
         def step(batch):
-            good = []
+            good, shares = [], []
             for i, (x, y) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 if both >= SIMILARITY * (len(x) + len(y) - both):
                     good.append(i)
-            return [batch.column(i).take(pa.array(good, pa.int64())) for i in (0, 1)]
+                    shares.append(both / (len(x) + len(y) - both))
+            return [*(batch.column(i).take(pa.array(good, pa.int64())) for i in (0, 1)), pa.array(shares, pa.float64())]
 
         return step
 
     full = pairs.join(sets.select(F.col("_node").alias("_a"), F.col("_set").alias("_x")), "_a").join(sets.select(F.col("_node").alias("_b"), F.col("_set").alias("_y")), "_b")
-    return map_batches(full.select("_a", "_b", "_x", "_y"), "_a binary, _b binary", verify), sets
-
-
-def similar_in_blocks(table: pa.Table) -> pa.Table:
-    """(_node, n_links): with how many texts of the other block each text is similar, or of its own if there is only one."""
-    sets = [np.frombuffer(x, np.uint64) for x in table.column("_set").to_pylist()]
-    n, sizes = len(sets), np.array([len(x) for x in sets])
-    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = held[column] > 1
-    owner, column = np.repeat(np.arange(n), sizes)[shared], (np.cumsum(held > 1) - 1)[column[shared]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    part, low, high = (table.column(c).to_numpy() for c in ("_part", "_low", "_high"))
-    a, b = np.flatnonzero(part == low), np.flatnonzero(part == high)
-    columns = int(column[-1]) + 1 if len(column) else 0
-    both, width = np.zeros((len(a), len(b)), np.float32), max(1, min(columns, (1 << 24) // n))
-    for begin in range(0, columns, width):
-        own = slice(*np.searchsorted(column, (begin, begin + width)))
-        holds = np.zeros((n, width), np.float32)
-        holds[owner[own], column[own] - begin] = 1
-        both += holds[a] @ holds[b].T
-    similar = both >= SIMILARITY * (sizes[a][:, None] + sizes[b] - both.astype(float))
-    links = np.zeros(n, np.int64)
-    if low[0] == high[0]:
-        links[a] = similar.sum(1) - 1  # without itself
-    else:
-        links[a], links[b] = similar.sum(1), similar.sum(0)
-    return pa.table({"_node": table.column("_node"), "n_links": links})
-
-
-def links_in_classes(labels: DataFrame, sets: DataFrame) -> DataFrame:
-    """(_node, n_links) of every node that is in a class with others."""
-    members = labels.select("_node", "_root").unionByName(labels.select(F.col("_root").alias("_node"), "_root")).distinct()
-    placed = members.join(sets, "_node")
-    sizes = placed.groupBy("_root").agg(F.count("*").alias("_n"), F.sum(F.octet_length("_set") / 8).alias("_shingles"))
-    parts = F.greatest(F.ceil(F.col("_n") / BLOCK_TEXTS), F.ceil(F.col("_shingles") / BLOCK_SHINGLES)).cast("int")
-    placed = placed.join(sizes.select("_root", parts.alias("_parts")), "_root").withColumn("_part", F.pmod(F.hash("_node"), "_parts"))
-    dealt = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-    dealt = dealt.select("_root", F.least("_part", "_other").alias("_low"), F.greatest("_part", "_other").alias("_high"), "_part", "_node", "_set")
-    found = dealt.groupBy("_root", "_low", "_high").applyInArrow(similar_in_blocks, "_node binary, n_links bigint")
-    return found.groupBy("_node").agg(F.sum("n_links").alias("n_links"))
+    return map_batches(full.select("_a", "_b", "_x", "_y"), "_a binary, _b binary, _similarity double", verify)
 
 
 def classes_of(links: DataFrame) -> DataFrame:
@@ -222,63 +205,76 @@ def classes_of(links: DataFrame) -> DataFrame:
     return component_labels(links.select(F.col("_a").alias("src"), F.col("_b").alias("dst"))).select(F.col("src").alias("_node"), F.col("dst").alias("_root"))
 
 
-def pairs_between_classes(members: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs (_a, _b) of a bucket larger than its hubs reach whose nodes are in different classes so far.
+def pairs_with_hubs(members: DataFrame, bits: int, tried: int, reach: int) -> DataFrame:
+    """(_a, _b): members of a bucket and its hubs from rank ``tried`` to ``reach``, where they are of different classes.
 
-    Members of a bucket's largest class are compared with the others only, not among themselves.  Pairs whose
-    MinHash bits rule similarity 0.8 out are dropped inside the join, and the comparisons of a large bucket are
-    dealt to several tasks.
+    Pairs are dropped inside the join where their sketches (``_sketch``, so many ``bits``) rule similarity 0.8 out.
     """
-    placed = members.filter(F.col("count") > HUBS + 1).join(classes, "_node", "left").select("_bucket", "_node", F.coalesce("_root", "_node").alias("_root"))
-    sizes = placed.groupBy("_bucket", "_root").agg(F.count("*").alias("n")).groupBy("_bucket")
-    mixed_ones = sizes.agg(F.max_by("_root", F.struct("n", "_root")).alias("_main"), F.sum("n").alias("_all"), F.max("n").alias("_most")).filter("_most < _all")
-    mixed_ones = mixed_ones.select("_bucket", "_main", F.ceil((F.col("_all") - F.col("_most")) * F.col("_all") / PART).cast("int").alias("_parts"))
-    sides = kept(placed.join(mixed_ones, "_bucket").join(nodes.select("_node", "_bits", "_more_bits"), "_node"))
-
-    few = sides.filter("_root <> _main").withColumn("_part", F.pmod(F.hash("_node"), "_parts")).alias("a")
-    every = sides.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).alias("b")
+    best = Window.partitionBy("_bucket").orderBy(F.desc("_centre"), "_node")
+    hubs = members.withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") <= reach).filter(F.col("_rank") > tried)
+    a, b = members.alias("a"), hubs.alias("b")
     # two different values have the same bit half of the time
-    different = BANDS * ROWS - fewest_matches(BANDS * ROWS, (1 + SIMILARITY) / 2)
-    apart = F.bit_count(F.col("a._bits").bitwiseXOR(F.col("b._bits"))) + F.bit_count(F.col("a._more_bits").bitwiseXOR(F.col("b._more_bits")))
-    same_part = (F.col("a._bucket") == F.col("b._bucket")) & (F.col("a._part") == F.col("b._part"))
-    found = few.join(every, same_part & (F.col("a._root") != F.col("b._root")) & (apart <= different))
+    different = bits - fewest_matches(bits, (1 + SIMILARITY) / 2)
+    words = [F.bit_count(F.get("a._sketch", F.lit(k)).bitwiseXOR(F.get("b._sketch", F.lit(k)))) for k in range(-(-bits // 64))]
+    apart = reduce(add, words)
+    found = a.join(b, (F.col("a._bucket") == F.col("b._bucket")) & (F.col("a._root") != F.col("b._root")) & (apart <= different))
     return found.select(F.least("a._node", "b._node").alias("_a"), F.greatest("a._node", "b._node").alias("_b")).distinct()
 
 
+def linked_nodes(documents: DataFrame, nodes: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """(verified links, classes): enough links to connect all nodes that similarity connects, and what they connect."""
+    size = 4 * ROWS
+    bands = F.array(*[F.xxhash64(F.lit(b), F.substring("_signature", b * size + 1, size)) for b in range(BANDS)])
+    buckets = nodes.select("_node", F.array("_bits", "_more_bits").alias("_sketch"), F.explode(bands).alias("_bucket"))
+    members = kept(buckets.join(buckets.groupBy("_bucket").count().filter("count > 1"), "_bucket"))
+    centres = members.groupBy("_node").agg(F.sum(F.log2("count")).alias("_centre"))
+    members = kept(members.join(centres, "_node"))
+    signatures = nodes.select("_node", "_signature")
+    links, classes, fine, bits, tried, reach = None, None, None, BANDS * ROWS, 0, HUBS
+    mixed = members.withColumn("_root", F.col("_node"))
+    while True:
+        pairs = kept(pairs_with_hubs(mixed, bits, tried, reach))
+        signed = pairs.join(signatures.toDF("_a", "_sa"), "_a").join(signatures.toDF("_b", "_sb"), "_b")
+        found = kept(similar_nodes(documents, nodes, kept(prune(signed)), id_col, text_col))
+        links = found if links is None else links.unionByName(found)
+        joined = found if classes is None else found.select("_a", "_b").unionByName(classes.select(F.col("_root").alias("_a"), F.col("_node").alias("_b")))
+        classes = classes_of(joined)
+        # buckets that had more members than hubs and are not of one class yet
+        placed = members.filter(F.col("count") > reach + 1).join(classes, "_node", "left").withColumn("_root", F.coalesce("_root", "_node"))
+        several = placed.groupBy("_bucket").agg(F.min("_root").alias("_least"), F.max("_root").alias("_most")).filter("_least <> _most").select("_bucket")
+        mixed = kept(placed.join(several, "_bucket", "left_semi"))
+        if mixed.isEmpty():
+            return links, classes
+        if fine is None:
+            fine, bits = kept(fine_sketches(texts_of_nodes(documents, nodes, mixed.select("_node").distinct(), id_col, text_col))), FINE
+        mixed = kept(mixed.drop("_sketch").join(fine.withColumnRenamed("_fine", "_sketch"), "_node"))
+        tried, reach = reach, MORE_HUBS * reach
+
+
 def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, _row, class_id, n_links) of every row.
+    """(id, _row, text_id, class_id, similar_id, similarity) of every row.
 
-    ``class_id`` is the smallest id of the texts that similarity connects, ``n_links`` the number of different
-    texts of the class that are similar to the row's own, copies of it not counted.  ``_row`` is a hash of id and text.
+    ``text_id`` is the smallest id of the rows with the same words, ``class_id`` that of all texts that similarity
+    connects.  ``similar_id`` is the ``text_id`` of the most similar text that the row's own was compared with, and
+    ``similarity`` how similar they are; both are NULL for a text that is similar to no other.  These links connect
+    every text with its class.  ``_row`` is a hash of id and text.
     """
     rows = kept(signatures(documents, id_col, text_col))
-    nodes = kept(rows.filter("_node is not null").groupBy("_node").agg(F.min("_row").alias("_row"), *(F.first(c).alias(c) for c in ("_signature", "_bits", "_more_bits"))))
-
-    size = 4 * ROWS
-    bands = F.array(*[F.xxhash64(F.lit(b), F.substring("_signature", b * size + 1, size)) for b in range(BANDS)])
-    buckets = nodes.select("_node", F.explode(bands).alias("_bucket"))
-    shared = buckets.groupBy("_bucket").count().filter("count > 1")
-    members = kept(buckets.join(shared, "_bucket"))
-    centres = members.groupBy("_node").agg(F.sum(F.log2("count")).alias("_centre"))
-    best = Window.partitionBy("_bucket").orderBy(F.desc("_centre"), "_node")
-    hubs = members.join(centres, "_node").withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") <= HUBS).select("_bucket", F.col("_node").alias("_hub"))
-    pairs = members.join(hubs, "_bucket").filter("_node <> _hub").select(F.least("_node", "_hub").alias("_a"), F.greatest("_node", "_hub").alias("_b")).distinct()
-    pairs = kept(pairs)
-
-    def similar(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        signed = pairs.join(nodes.select(F.col("_node").alias("_a"), F.col("_signature").alias("_sa")), "_a").join(nodes.select(F.col("_node").alias("_b"), F.col("_signature").alias("_sb")), "_b")
-        links, sets = similar_nodes(documents, nodes, kept(prune(signed)), id_col, text_col)
-        return kept(links), sets
-
-    near_hubs, sets = similar(pairs)
-    classes = classes_of(near_hubs)
-    between, more_sets = similar(pairs_between_classes(members, classes, nodes).join(pairs, ["_a", "_b"], "left_anti"))
-    labels = classes_of(between.unionByName(classes.select(F.col("_root").alias("_a"), F.col("_node").alias("_b"))))
-    degree = links_in_classes(labels, sets.unionByName(more_sets.join(sets, "_node", "left_anti")))
-    placed = rows.select("_id", "_row", "_node").join(labels, "_node", "left").join(degree, "_node", "left").withColumn("_root", F.coalesce("_root", "_node"))
-    least = placed.filter("_root is not null").groupBy("_root").agg(F.min("_id").alias("_least"))
-    named = placed.join(least, "_root", "left")
-    return named.select(F.col("_id").alias(id_col), "_row", F.coalesce("_least", "_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"))
+    of_node = [F.min("_row").alias("_row"), F.min("_id").alias("_text_id"), *(F.first(c).alias(c) for c in ("_signature", "_bits", "_more_bits"))]
+    nodes = kept(rows.filter("_node is not null").groupBy("_node").agg(*of_node))
+    links, classes = linked_nodes(documents, nodes, id_col, text_col)
+
+    both = links.unionByName(links.select(F.col("_b").alias("_a"), F.col("_a").alias("_b"), "_similarity"))
+    closest = both.groupBy(F.col("_a").alias("_node")).agg(F.max(F.struct("_similarity", "_b")).alias("_closest")).select("_node", "_closest.*")
+    names = nodes.select("_node", "_text_id")
+    closest = closest.join(names.toDF("_b", "_similar_id"), "_b").select("_node", "_similar_id", "_similarity")
+    placed = names.join(classes, "_node", "left").withColumn("_root", F.coalesce("_root", "_node")).join(closest, "_node", "left")
+    least = placed.groupBy("_root").agg(F.min("_text_id").alias("_class_id"))
+    named = rows.select("_id", "_row", "_node").join(placed.join(least, "_root").drop("_root"), "_node", "left")
+    return named.select(
+        F.col("_id").alias(id_col), "_row", F.coalesce("_text_id", "_id").alias("text_id"), F.coalesce("_class_id", "_id").alias("class_id"),
+        F.col("_similar_id").alias("similar_id"), F.col("_similarity").alias("similarity"),
+    )
 
 
 def one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -287,6 +283,6 @@ def one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Rows without an id cannot be named and all stay; of rows repeated exactly one stays.
     """
     classes = near_duplicate_classes(documents, id_col, text_col)
-    stays = classes.filter(F.col("class_id").isNull() | F.col(id_col).eqNullSafe(F.col("class_id"))).select(F.col("_row").alias("_stays"))
-    marked = documents.withColumn("_mark", F.xxhash64(id_col, text_col))
-    return marked.join(stays, F.col("_mark") == F.col("_stays"), "left_semi").dropDuplicates(["_mark"]).drop("_mark")
+    stays = classes.filter(F.col("class_id").isNull() | F.col(id_col).eqNullSafe(F.col("class_id"))).select("_row")
+    rows = documents.select(F.xxhash64(id_col, text_col).alias("_row"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_all"))
+    return rows.join(stays, "_row", "left_semi").dropDuplicates(["_row"]).select("_all.*")

@@ -156,18 +156,41 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert one_of_each(nameless).count() == 2
 
 
-@pytest.mark.parametrize("block", [2_000, 7])
-def test_links_are_counted_among_all_texts_of_a_class(spark, monkeypatch, block):
-    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+def test_links_are_similar_and_connect_every_class(spark):
     draw = random.Random(19)
     texts = ["one two", "one two", "alone"]
     for n in (40, 2, 3):
         base = words(draw, 150)
-        texts += [" ".join(f"new{k}" if i in draw.sample(range(150), 2) else w for i, w in enumerate(base)) for k in range(n)]
-    sets = {t: {tuple(t.split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))} for t in texts}
-    expected = [sum(t != u and len(sets[t] & b) >= 0.8 * len(sets[t] | b) for u, b in sets.items()) for t in texts]
-    assert max(expected) > 20
-    assert {r.doc_id: r.n_links for r in near_duplicate_classes(table(spark, texts)).collect()} == dict(enumerate(expected))
+        texts += [" ".join(f"new{k}" if i in draw.sample(range(150), 3) else w for i, w in enumerate(base)) for k in range(n)]
+    texts += texts[5:9]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))} for t in texts]
+    rows = {r.doc_id: r for r in near_duplicate_classes(table(spark, texts)).collect()}
+    expected, linked = brute_classes(texts), defaultdict(set)
+    for i, r in rows.items():
+        assert (r.class_id, r.text_id) == (expected[i], texts.index(texts[i]))
+        if r.similar_id is not None:
+            both = sets[i] & sets[r.similar_id]
+            assert r.similarity == len(both) / len(sets[i] | sets[r.similar_id]) >= 0.8 and texts[i] != texts[r.similar_id]
+        linked[r.class_id].add(r.similar_id)
+    assert all((None in own) == (len({texts[i] for i in rows if expected[i] == c}) == 1) for c, own in linked.items())
+
+
+def test_pairs_grow_with_a_family_not_with_its_square(spark, monkeypatch):
+    sizes, made = [], near_duplicates.prune
+
+    def counted(pairs):
+        sizes[-1] += pairs.count()
+        return made(pairs)
+
+    monkeypatch.setattr(near_duplicates, "prune", counted)
+    draw = random.Random(23)
+    base = words(draw, 300)
+    for n in (200, 400, 800):
+        sizes.append(0)
+        texts = [" ".join(f"new{k}" if i in places else w for i, w in enumerate(base)) for k in range(n) for places in [draw.sample(range(300), 3)]]
+        classes = [r.class_id for r in near_duplicate_classes(table(spark, texts)).orderBy("doc_id").collect()]
+        assert classes == (brute_classes(texts) if n == 200 else [0] * n)
+    assert sizes[2] < 3 * sizes[1] < 9 * sizes[0]
 
 
 def test_two_families_joined_by_outlying_members_are_one_class(spark):
