@@ -3,8 +3,8 @@
 1. A window of a document is a candidate when it is as long as an item and shares a five-word shingle with one
    at the same place, so that windows of similarity 0 are never built.
 2. Windows and items get a 64-bit SimHash of their words.  The bits are cut into six blocks.  Two fingerprints
-   that differ in at most ``RADIUS`` = 11 bits have a block that differs in at most one, so an equi-join of the
-   windows' blocks with the items' blocks and their one-bit neighbours finds all of them.
+   that differ in at most ``RADIUS`` = 17 bits have a block that differs in at most two, so an equi-join of the
+   windows' blocks with the items' blocks and their neighbours of one and two bits finds all of them.
 3. Pairs within the radius are verified by the exact Jaccard similarity of their shingles, plain and weighted; the
    greater one counts.  In the weighted one shingles that many items share weigh less, so an item is also found
    by what only it says; the plain one finds near copies of items that have most of their text in common.
@@ -22,7 +22,7 @@ from shelfwise.llm.texts import kept
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 11
+RADIUS = 17
 BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
 #: broadcast the items' shingles up to this number; beyond it Spark joins by shuffling
 BROADCAST_SHINGLES = 2_000_000
@@ -53,19 +53,16 @@ def simhash(words: Column) -> Column:
 
 
 def blocks(code: Column, near: bool) -> Column:
-    """(block number, its bits), with ``near`` also every value that differs in one bit."""
+    """(block number, its bits), with ``near`` also every value that differs in one or two bits."""
     out = []
     for k, (at, width) in enumerate(BLOCKS):
         value = F.shiftrightunsigned(code, at).bitwiseAND(F.lit((1 << width) - 1)).cast("int")
-        out += [F.struct(F.lit(k).alias("block"), value.bitwiseXOR(F.lit(flip)).alias("bits")) for flip in ([0, *(1 << b for b in range(width))] if near else [0])]
+        out += [F.struct(F.lit(k).alias("block"), value.bitwiseXOR(F.lit(flip)).alias("bits")) for flip in (sorted({1 << a | 1 << b for a in range(width) for b in range(width)} | {0}) if near else [0])]
     return F.array(*out)
 
 
-def contaminated(documents: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """(id, item id, similarity) of every document and item of which it holds a window of similarity 0.8 or more.
-
-    Repeated rows count once, also those of ``items``; NULL ids are values like others.
-    """
+def item_matches(documents: DataFrame, items: DataFrame, id_col: str, text_col: str, item_id: str, item_text: str) -> DataFrame:
+    """(_id, _row, _item, similarity) of every window and item whose similarity is 0.8 or more; ``_row`` is a hash of id and text."""
     item = items.select(F.col(item_id).alias("_item"), F.col(item_text).alias("_text")).distinct()
     item = item.select("_item", F.xxhash64("_item", "_text").alias("_item_row"), words_of(F.col("_text")).alias("_words")).filter(F.size("_words") >= SHINGLE)
     item = kept(item.withColumns({"_size": F.size("_words"), "_set": shingle_hashes(F.col("_words")), "_code": simhash(F.col("_words"))}))
@@ -80,13 +77,14 @@ def contaminated(documents: DataFrame, items: DataFrame, id_col: str = "doc_id",
     windows = windows.groupBy("_id", "_row").agg(F.collect_set(F.struct("_begin", "_size")).alias("_windows"))
 
     held = own.join(windows.select(F.col("_row").alias("_of"), F.col("_id").alias("_of_id"), "_windows"), (F.col("_row") == F.col("_of")) & F.col("_id").eqNullSafe(F.col("_of_id")))
-    cut = held.select("_id", F.explode(F.transform("_windows", lambda w: F.slice("_words", w["_begin"] + 1, w["_size"]))).alias("_cut")).distinct()
-    coded = kept(cut.select("_id", shingle_hashes(F.col("_cut")).alias("_window"), simhash(F.col("_cut")).alias("_window_code")))
+    cut = held.select("_id", "_row", "_words", F.explode("_windows").alias("_place"))
+    cut = cut.select("_id", "_row", F.col("_place._size").alias("_size"), F.slice("_words", F.col("_place._begin") + 1, F.col("_place._size")).alias("_cut")).distinct()
+    coded = kept(cut.select("_id", "_row", "_size", shingle_hashes(F.col("_cut")).alias("_window"), simhash(F.col("_cut")).alias("_window_code")))
 
     # the items are few rows per window; neighbours are made on their side only
     left = coded.select("*", F.explode(blocks(F.col("_window_code"), False)).alias("_key"))
-    right = item.select("_item", "_item_row", "_set", "_code", F.explode(blocks(F.col("_code"), True)).alias("_key"))
-    near = left.join(right, "_key").filter(F.bit_count(F.col("_window_code").bitwiseXOR(F.col("_code"))) <= RADIUS)
+    right = item.select("_item", "_item_row", "_size", "_set", "_code", F.explode(blocks(F.col("_code"), True)).alias("_key"))
+    near = left.join(right, ["_key", "_size"]).filter(F.bit_count(F.col("_window_code").bitwiseXOR(F.col("_code"))) <= RADIUS)
 
     # a shingle weighs one over the number of items that hold it; one that no item holds weighs 1
     shared = item.select("_item_row", F.explode(F.array_distinct("_set")).alias("_shingle"))
@@ -99,11 +97,24 @@ def contaminated(documents: DataFrame, items: DataFrame, id_col: str = "doc_id",
     both = near.join(weighed, "_item_row")
     common, joint = F.array_intersect("_window", "_set"), F.array_union("_window", "_set")
     similarity = F.greatest(F.size(common) / F.size(joint), mass(common) / mass(joint))
-    found = both.select(F.col("_id").alias(id_col), F.col("_item").alias(item_id), similarity.alias("similarity"))
-    return found.filter(F.col("similarity") >= SIMILARITY).groupBy(id_col, item_id).agg(F.max("similarity").alias("similarity"))
+    return both.select("_id", "_row", "_item", similarity.alias("similarity")).filter(F.col("similarity") >= SIMILARITY)
+
+
+def contaminated(documents: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """(id, item id, similarity) of every document and item of which it holds a window of similarity 0.8 or more.
 
+    Repeated rows count once, also those of ``items``; NULL ids are values like others.
+    """
+    found = item_matches(documents, items, id_col, text_col, item_id, item_text)
+    found = found.groupBy("_id", "_item").agg(F.max("similarity").alias("similarity"))
+    return found.select(F.col("_id").alias(id_col), F.col("_item").alias(item_id), "similarity")
 
-def drop_contaminated(documents: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id") -> DataFrame:
-    """The documents that hold no passage of an item, with all their columns; rows without an id stay."""
-    found = contaminated(documents, items, id_col, text_col, item_id).select(F.col(id_col).alias("_found")).distinct()
-    return documents.join(found, documents[id_col] == F.col("_found"), "left_anti")
+
+def drop_contaminated(documents: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The documents that hold no passage of an item, with all their columns.
+
+    Rows go by id and text together, so a clean text stays where its id is repeated or missing.
+    """
+    found = item_matches(documents, items, id_col, text_col, item_id, item_text).select("_row").distinct()
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_all"), F.xxhash64(id_col, text_col).alias("_row"))
+    return rows.join(found, "_row", "left_anti").select("_all.*")

@@ -5,8 +5,8 @@ counts that do not depend on language: which kinds of characters follow each oth
 A gated attention layer learns from document labels alone which passages matter; the score comes from the
 attention-weighted sum of the passages' representations.
 
-Learning uses at most ``PER_CLASS`` labelled documents of each class, chosen by a hash of their id; of a very
-long one among them the first ``MOST_PASSAGES`` passages are used for learning.  Scoring always reads all.
+Learning uses at most ``PER_CLASS`` labelled documents of each class, chosen by a hash of their id.  Learning and
+scoring read whole texts.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from shelfwise.llm.texts import id_type, map_batches, runs, sample_by_class, sigmoid, text_bytes, texts_of, word_codes
 
 PER_CLASS = 1_500
-MOST_PASSAGES = 200
 PASSAGE_WORDS = 100
 CHUNK_CHARS = 2_000_000
 HIDDEN, GATE = 24, 12
@@ -137,7 +136,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id
         def step(batch):
             x, owner = passages(*text_bytes(batch.column(1)))
             cuts = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            bags = [x[a : min(b, a + MOST_PASSAGES)].astype(np.float16).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            bags = [x[a:b].astype(np.float16).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
             return [batch.column(2).cast(pa.int32()), pa.array(bags, pa.binary())]
 
         return step

@@ -115,6 +115,46 @@ def test_repeated_runs_go_to_their_last_line(spark):
     assert [rows[i].removed_lines for i in range(4)] == [0, 3, 9, 0]
 
 
+def without_repeats_by_hand(texts, words=50):
+    """Every line goes that lies in a run of lines of so many words which has occurred before."""
+    docs = [[(n, line) for n, line in enumerate(t.split("\n")) if line.split()] for t in texts]
+    seen, out = {}, []
+    for d, own in enumerate(docs):
+        for i in range(len(own)):
+            for j in range(i, len(own)):
+                if sum(len(line.split()) for _, line in own[i : j + 1]) >= words:
+                    seen.setdefault(tuple(line for _, line in own[i : j + 1]), (d, i))
+    for d, own in enumerate(docs):
+        gone = set()
+        for i in range(len(own)):
+            for j in range(i, len(own)):
+                if seen.get(tuple(line for _, line in own[i : j + 1]), (d, i)) < (d, i):
+                    gone.update(range(own[i][0], own[j][0] + 1))
+        out.append("\n".join(line for n, line in enumerate(texts[d].split("\n")) if n not in gone))
+    return out
+
+
+def test_removed_lines_equal_a_plain_search(spark):
+    draw = random.Random(29)
+    lines = [" ".join(words(draw, n)) for n in (12, 12, 12, 25, 3, 30, 55)] + [""]
+    a, b, c = lines[:3]
+    texts = ["\n".join([a, b, a, c, a]), "\n".join([a, c, a, b, a]), *("\n".join(draw.choice(lines) for _ in range(draw.randint(1, 9))) for _ in range(80))]
+    expected = without_repeats_by_hand(texts)
+    assert expected[1] == texts[1] and sum(x != y for x, y in zip(texts, expected)) > 20
+    rows = {r.doc_id: r.text for r in drop_repeated_lines(table(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == expected
+
+
+def test_columns_with_names_used_inside_stay(spark):
+    names = ["_runs", "_hash", "_row", "_mark", "_stays", "_found", "_id", "_text", "_all"]
+    text = " ".join(words(random.Random(31), 60))
+    docs = spark.createDataFrame([(1, text, *names), (2, text, *names), (None, "x", *names)], f"doc_id bigint, text string, {', '.join(f'{n} string' for n in names)}")
+    bench = spark.createDataFrame([(1, text)], "item_id bigint, text string")
+    for kept, ids in ((drop_repeated_lines(docs).drop("removed_lines"), {1, 2, None}), (one_of_each(docs), {1, None}), (drop_contaminated(docs, bench), {None})):
+        assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == ids
+        assert all(list(r)[2:] == names for r in kept.collect())
+
+
 def brute_classes(texts):
     sets = []
     for t in texts:
@@ -240,3 +280,25 @@ def test_near_copies_of_items_that_share_text_are_found(spark):
     found = {(r.doc_id, r.item_id): r.similarity for r in contaminated(docs, bench).collect()}
     assert {(0, 2), (1, None)} <= set(found) <= {*((0, i) for i in range(5)), (1, None)}
     assert found[0, 2] >= 91 / 101 and found[1, None] == 1
+
+
+@pytest.mark.parametrize("at", ["ends", "middle"])
+def test_near_copies_of_items_of_all_lengths_are_found(spark, at):
+    draw, items, texts, expected = random.Random(37), [], [], set()
+    shingles = lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+    for n in range(300):
+        item = words(draw, draw.randint(12, 200))
+        copy, changed = list(item), draw.randint(0, len(item) // 9)
+        if at == "ends":
+            copy[len(item) - changed :] = words(draw, changed)
+        elif changed:
+            first = draw.randint(1, len(item) - changed)
+            copy[first : first + changed] = words(draw, changed)
+        both = shingles(item) & shingles(copy)
+        if len(both) >= 0.8 * len(shingles(item) | shingles(copy)):
+            expected.add((n, n))
+        items.append((n, " ".join(item)))
+        texts.append(" ".join([*words(draw, 40), *copy, *words(draw, 40)]))
+    found = {(r.doc_id, r.item_id) for r in contaminated(table(spark, texts), spark.createDataFrame(items, "item_id bigint, text string")).collect()}
+    assert len(expected) > 150 and len(found & expected) >= 0.95 * len(expected)
+    assert all(d == i for d, i in found)
