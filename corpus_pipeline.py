@@ -2,6 +2,9 @@
 
 ``run(spark, folder)`` applies ``STAGES`` in order.  Every stage gets the documents that the one before kept, writes its
 result as Parquet under the session's checkpoint folder and hands on what it reads back.
+
+Stages reject rows by id and text together: where an id is repeated or NULL, a clean text stays although another one of
+that id goes.  Columns beyond those of ``documents`` are kept up to the last stage.
 """
 
 from __future__ import annotations
@@ -21,9 +24,10 @@ from shelfwise.session import scratch_path
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without the documents whose learned quality score is under 0.5."""
-    scores = score_quality(docs, learn_quality(docs, spark.read.parquet(f"{folder}/labels.parquet")))
-    poor = scores.filter("score < 0.5").select(F.col("doc_id").alias("_poor")).distinct()
-    return docs.join(poor, F.col("doc_id") == F.col("_poor"), "left_anti")
+    model = learn_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    scores = score_quality(docs.select(F.xxhash64("doc_id", "text").alias("_row"), "text"), model, "_row")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_all"), F.xxhash64("doc_id", "text").alias("_row"))
+    return rows.join(scores.filter("score < 0.5").select("_row").distinct(), "_row", "left_anti").select("_all.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
