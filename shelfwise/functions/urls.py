@@ -94,14 +94,37 @@ def after_last(col: Column, sep: str) -> Column:
     return F.substring_index(col, sep, -1)
 
 
-def resolve_url(href: Column, base: str) -> Column:
-    """Resolve a link against ``base`` (scheme and host): absolute, ``//host``, ``/path`` or relative."""
-    base = base.rstrip("/")
-    scheme = base.split("://", 1)[0]
+def without_dot_segments(path: Column) -> Column:
+    """A path that starts with ``/``, its ``.`` and ``..`` segments followed: a stack takes each segment in turn and ``..`` takes the last one off."""
+    segments = F.split(path, "/", -1)
+
+    def step(stack: Column, segment: Column) -> Column:
+        up = F.slice(stack, F.lit(1), F.greatest(F.size(stack) - 1, F.lit(0)))
+        return F.when(segment == "..", up).when(segment == ".", stack).otherwise(F.array_append(stack, segment))
+
+    kept = F.aggregate(F.slice(segments, F.lit(2), F.size(segments)), F.array().cast("array<string>"), step)
+    folder = F.when(F.element_at(segments, -1).isin(".", ".."), F.array_append(kept, F.lit(""))).otherwise(kept)
+    return F.concat(F.lit("/"), F.array_join(folder, "/"))
+
+
+def resolve_url(href: Column, base: Column | str) -> Column:
+    """The address that a link on the page ``base`` leads to, by the rules of RFC 3986.
+
+    Absolute links stay as written; nothing is escaped or unescaped.  NULL links give NULL.
+    """
+    base = F.lit(base) if isinstance(base, str) else base
+    part = lambda text, pattern: F.regexp_extract(text, pattern, 1)
+    scheme = part(base, r"(?s)^([A-Za-z][A-Za-z0-9+.\-]*:)")
+    site = part(base, r"(?s)^([A-Za-z][A-Za-z0-9+.\-]*:(?://[^/?#]*)?)")
+    page = part(base, r"(?s)^([^?#]*)")
+    base_path = F.substring(page, F.length(site) + 1, F.length(page))
+    path, rest = part(href, r"(?s)^([^?#]*)"), part(href, r"(?s)^[^?#]*(.*)$")
+    merged = F.concat(F.when(base_path == "", "/").otherwise(part(base_path, r"(?s)^(.*/)")), path)
     return (
         F.when(href.isNull(), F.lit(None))
         .when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), href)
-        .when(href.startswith("//"), F.concat(F.lit(f"{scheme}:"), href))
-        # steps to the same or the parent folder lead nowhere from the site's root
-        .otherwise(F.concat(F.lit(base + "/"), F.regexp_replace(href, r"^/?(?:\.{1,2}/)*", "")))
+        .when(href.startswith("//"), F.concat(scheme, href))
+        .when(href.startswith("?"), F.concat(page, href))
+        .when(path == "", F.concat(part(base, r"(?s)^([^#]*)"), rest))
+        .otherwise(F.concat(site, without_dot_segments(F.when(href.startswith("/"), path).otherwise(merged)), rest))
     )

@@ -153,6 +153,37 @@ def evaluate(html: str | None, spec: PageSpec):
     return {f.name: evaluate_field(root, f) for f in spec.fields}
 
 
+def evaluate_or_report(html: str | None, spec: PageSpec) -> tuple:
+    """(what :func:`evaluate` gives, NULL), or what an empty page gives and why this one can't be read."""
+    try:
+        return evaluate(html, spec), None
+    except Exception as error:  # a page may hold anything; one of them must not end a job over millions
+        return evaluate(None, spec), f"{type(error).__name__}: {error}"[:500]
+
+
+def extract_by_kind(pages: DataFrame, kind_col: str, specs: dict[str, PageSpec], html_col: str = "html") -> DataFrame:
+    """Parse pages of several kinds in one pass over the table.
+
+    ``kind_col`` names the spec of each row.  The result has, instead of ``html``, one column for every spec (a struct of
+    its fields, or an array of them with a container), NULL on rows of other kinds, and ``fault``: why a page can't be
+    read, NULL for all others.  A page that can't be read has the records of an empty page and costs no other row.
+    """
+    keep = [c for c in pages.columns if c != html_col]
+    arrow = {k: pa.list_(s.arrow_record_type()) if s.container else s.arrow_record_type() for k, s in specs.items()}
+    spark = [T.StructField(k, T.ArrayType(s.record_type()) if s.container else s.record_type()) for k, s in specs.items()]
+    schema = T.StructType([pages.schema[c] for c in keep] + spark + [T.StructField("fault", T.StringType())])
+
+    def run(batches):
+        for batch in batches:
+            kinds = batch.column(kind_col).to_pylist()
+            found = [evaluate_or_report(h, specs[k]) if k in specs else (None, None) for h, k in zip(batch.column(html_col).to_pylist(), kinds)]
+            columns = [pa.array([record if own == k else None for (record, _), own in zip(found, kinds)], type=t) for k, t in arrow.items()]
+            faults = pa.array([fault for _, fault in found], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + columns + [faults], names=[*keep, *arrow, "fault"])
+
+    return pages.select(*keep, html_col).mapInArrow(run, schema)
+
+
 def extract(pages: DataFrame, spec: PageSpec, keep: list[str] | None = None, html_col: str = "html") -> DataFrame:
     """Parse each row's page with ``spec``; ``html`` is consumed and never returned.
 
@@ -161,7 +192,9 @@ def extract(pages: DataFrame, spec: PageSpec, keep: list[str] | None = None, htm
     the records in document order, so a later choice between captures of a
     URL moves one small row per capture; explode it with ``posexplode`` to
     number records from 0.  Select the page's inputs before calling: Catalyst
-    does not prune columns through the Python stage.
+    does not prune columns through the Python stage.  A page that can't be read
+    gives what an empty one gives; the extraction run (``plans.extraction``)
+    reports such pages.
     """
     keep = [c for c in (keep if keep is not None else pages.columns) if c != html_col]
     source = pages.select(*keep, html_col)
@@ -178,7 +211,7 @@ def extract(pages: DataFrame, spec: PageSpec, keep: list[str] | None = None, htm
         for batch in batches:
             htmls = batch.column(html_col).to_pylist()
             carried = [batch.column(c) for c in keep]
-            parsed = [evaluate(h, spec) for h in htmls]
+            parsed = [evaluate_or_report(h, spec)[0] for h in htmls]
             if spec.container:
                 extracted = [pa.array(parsed, type=arrow_out[0].type)]
             else:

@@ -116,11 +116,15 @@ class _TreeBuilder(HTMLParser):
             kids.append(data)
 
 
+#: a numeric character reference too long to be one; it stays text
+OVERLONG_REFERENCE = re.compile(r"&(?=#[0-9]{1000})")
+
+
 def parse(html: str | None) -> Node:
     """Parse a page into a tree; NULL or empty input gives an empty tree."""
     builder = _TreeBuilder()
     if html:
-        builder.feed(html)
+        builder.feed(OVERLONG_REFERENCE.sub("&amp;", html))
         builder.close()
     return builder.root
 

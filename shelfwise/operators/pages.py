@@ -6,13 +6,15 @@ non-empty HTML, greatest ``captured_at``, ties to the larger ``capture_id``.
 
 The choice is made with ``max_by`` inside a hash aggregation, which combines
 map-side before the shuffle, so a URL holding a large share of all captures
-never lands whole in one task.  Jobs that parse pages choose *after*
-extraction (:func:`latest_per_key` over small parsed rows), so HTML is never
-shuffled; only :func:`current_pages`, whose output is the HTML, moves it.
+never lands whole in one task.  It works on narrow rows; HTML is then read for
+the chosen captures only (:func:`latest_pages`) and stays in the task that
+reads it, until the parse has made small rows of it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +78,47 @@ def usable_pages(captures: DataFrame, url_filter: Column | None = None, keep: tu
     return spread_for_parsing(pages.select("url", "capture_id", "captured_at", *keep, "html"))
 
 
+#: 64-bit words of the filter that tells chosen captures from others while pages are read.  At this size, 16 MB when
+#: sent to the executors, it lets under 1 in 50 other pages through with 6 million chosen ones; with more of them more
+#: pages are parsed in vain, with the same results.
+FILTER_WORDS = 1 << 20
+
+
+def _marks(capture_id: Column) -> tuple[Column, Column]:
+    """(word of the filter, four bits in it) of a capture."""
+    code = F.xxhash64(capture_id)
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(code, at).bitwiseAND(F.lit(63)).cast("int")) for at in (40, 46, 52, 58)]
+    return F.pmod(code.bitwiseAND(F.lit((1 << 40) - 1)), F.lit(FILTER_WORDS)), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2]).bitwiseOR(bits[3])
+
+
+def latest_pages(captures: DataFrame, url_filter: Column, urls: DataFrame | None = None, spread: bool = True) -> DataFrame:
+    """(url, capture_id, captured_at, html) of each URL's latest usable capture, for a parse that follows.
+
+    The captures are chosen on rows without HTML, also where only the addresses in ``urls`` are wanted.  Their ids form a
+    Bloom filter of fixed size, which every task that reads pages gets; so pages are not shuffled, and older captures are
+    dropped before the parse.  The filter lets a few other captures through: apply :func:`latest_per_key` to the parsed
+    rows, and join them with ``urls``.
+    """
+    usable = usable_captures(captures).filter(url_filter)
+    rows = usable.select("url", "capture_id", "captured_at")
+    if urls is not None:
+        rows = rows.join(urls.select("url").distinct(), "url", "left_semi")
+    chosen = rows.groupBy("url").agg(F.max(F.struct(*CAPTURE_ORDER)).alias("_last"))
+    word, bits = _marks(F.col("_last.capture_id"))
+    words = chosen.select(word.alias("_word"), bits.alias("_bits")).groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    word, bits = _marks(F.col("capture_id"))
+    pages = usable.select("url", "capture_id", "captured_at", "html", word.alias("_at"), bits.alias("_own"))
+    pages = pages.join(F.broadcast(words), (F.col("_at") == F.col("_word")) & (F.col("_bits").bitwiseAND(F.col("_own")) == F.col("_own")), "left_semi")
+    pages = pages.select("url", "capture_id", "captured_at", "html")
+    return spread_for_parsing(pages) if spread else pages
+
+
+def latest_parsed(captures: DataFrame, url_filter: Column, parse: Callable[[DataFrame], DataFrame], urls: DataFrame | None = None) -> DataFrame:
+    """One row per URL: what ``parse`` makes of its latest usable capture; it keeps url, capture_id and captured_at."""
+    parsed = latest_per_key(parse(latest_pages(captures, url_filter, urls)))
+    return parsed if urls is None else parsed.join(urls.select("url").distinct(), "url", "left_semi")
+
+
 def current_pages(captures: DataFrame) -> DataFrame:
     """One row per URL with a usable capture: the latest one, with its HTML.
 
@@ -84,7 +127,7 @@ def current_pages(captures: DataFrame) -> DataFrame:
     two aggregations are both hash-partitioned by url, so the join adds no
     further exchange.
     """
-    chosen = latest_per_key(usable_captures(captures).select("url", "capture_id", "captured_at", "html"))
+    chosen = latest_per_key(latest_pages(captures, F.lit(True), spread=False))
     counts = (
         captures.select("url", "capture_id")
         .distinct()

@@ -21,7 +21,7 @@ from shelfwise.functions import urls as U
 from shelfwise.functions.text import ustrip
 from shelfwise.operators.extract import extract
 from shelfwise.operators.images import with_image_status
-from shelfwise.operators.pages import latest_per_key, one_row_per, usable_pages
+from shelfwise.operators.pages import latest_parsed, one_row_per, usable_pages
 from shelfwise.operators.sequence import competition_rank, previous_non_null
 from shelfwise.operators.specs import ALLEGRO_LISTING, ALLEGRO_OFFER
 from shelfwise.plans import seeds as S
@@ -98,9 +98,7 @@ def offer_id(url: Column) -> Column:
 
 def listing_pages(captures: DataFrame) -> DataFrame:
     """Current Allegro listing pages with their cards (one row per URL)."""
-    pages = usable_pages(captures, U.is_allegro_listing(F.col("url")))
-    parsed = extract(pages, ALLEGRO_LISTING, keep=["url", "capture_id", "captured_at"])
-    return latest_per_key(parsed)
+    return latest_parsed(captures, U.is_allegro_listing(F.col("url")), lambda pages: extract(pages, ALLEGRO_LISTING))
 
 
 def _cards(df: DataFrame) -> DataFrame:
@@ -157,11 +155,13 @@ def allegro_listing_cards(captures: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ offers
 
 
-def offer_captures(captures: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+def offer_captures(captures: DataFrame) -> DataFrame:
     """Every usable capture of an offer page, parsed and typed (one row per capture)."""
-    pages = usable_pages(captures, U.is_allegro_offer(F.col("url")))
-    if urls is not None:
-        pages = pages.join(urls.select("url").distinct(), "url", "left_semi")
+    return parse_offers(usable_pages(captures, U.is_allegro_offer(F.col("url"))))
+
+
+def parse_offers(pages: DataFrame) -> DataFrame:
+    """The typed fields of offer pages."""
     raw = extract(pages, ALLEGRO_OFFER, keep=["url", "capture_id", "captured_at"])
     ratings, reviews = rating_counts(F.col("reviews_text"))
     return raw.select(
@@ -200,7 +200,7 @@ def allegro_price_history(captures: DataFrame) -> DataFrame:
 
 def allegro_offer_details(captures: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """Price, rating, counts, shop and Smart flag of each current offer page."""
-    return latest_per_key(offer_captures(captures, urls)).select(*OFFER_COLUMNS)
+    return latest_parsed(captures, U.is_allegro_offer(F.col("url")), parse_offers, urls).select(*OFFER_COLUMNS)
 
 
 def image_path(product_id: Column, image_url: Column) -> Column:

@@ -23,7 +23,7 @@ from shelfwise.functions.text import url_host, url_site, ustrip
 from shelfwise.operators import hits as HITS
 from shelfwise.operators.extract import extract
 from shelfwise.operators.images import with_image_status
-from shelfwise.operators.pages import latest_per_key, one_row_per, usable_pages
+from shelfwise.operators.pages import latest_parsed, latest_per_key, one_row_per, usable_pages
 from shelfwise.operators.specs import AMAZON_DETAIL, AMAZON_VARIATION_BLOCKS
 from shelfwise.plans import seeds as S
 
@@ -191,18 +191,16 @@ def sponsored_slots(captures: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ details
 
 
-def detail_captures(captures: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """Every usable capture of an Amazon product page, parsed (one row per capture).
-
-    ``urls`` restricts the pages parsed to those URLs (a semi-join before the
-    Python stage, since filters do not pass through it).
-    """
-    pages = usable_pages(captures, U.is_amazon_product(F.col("url")))
-    if urls is not None:
-        pages = pages.join(urls.select("url").distinct(), "url", "left_semi")
+def parse_details(pages: DataFrame) -> DataFrame:
+    """The raw fields of product pages."""
     return extract(pages, AMAZON_DETAIL, keep=["url", "capture_id", "captured_at"])
 
 
+def detail_captures(captures: DataFrame) -> DataFrame:
+    """Every usable capture of an Amazon product page, parsed (one row per capture)."""
+    return parse_details(usable_pages(captures, U.is_amazon_product(F.col("url"))))
+
+
 def _variant_count() -> Column:
     total = F.lit(1).cast("long")
     for name in AMAZON_VARIATION_BLOCKS:
@@ -263,9 +261,8 @@ def typed_details(raw: DataFrame) -> DataFrame:
 
 
 def current_details(captures: DataFrame, urls: DataFrame | None = None, keep_delisted: bool = False) -> DataFrame:
-    """Typed details of each product URL's current page."""
-    typed = typed_details(detail_captures(captures, urls))
-    current = latest_per_key(typed)
+    """Typed details of each product URL's current page, the only one of its captures that is parsed."""
+    current = typed_details(latest_parsed(captures, U.is_amazon_product(F.col("url")), parse_details, urls))
     return current if keep_delisted else current.filter(~F.col("delisted"))
 
 
