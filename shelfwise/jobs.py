@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import pages
 from shelfwise.functions.labels import to_labels
-from shelfwise.plans import allegro, amazon, analytics, custom, emag, incremental, matching, models, quality, seeds, temu, versions
+from shelfwise.plans import allegro, amazon, analytics, custom, emag, extraction, incremental, links, matching, models, quality, seeds, temu, versions
 from shelfwise.session import ensure_checkpoint_dir, scratch_path
 from shelfwise.streaming import captures as SC
 from shelfwise.streaming import products as SP
@@ -139,6 +139,25 @@ def custom_selector_extraction(spark: SparkSession, root: str, spec: dict = cust
     return custom.custom_selector_extraction(T.read_captures(spark, root), spec)
 
 
+def amazon_page_text_details(spark: SparkSession, root: str) -> DataFrame:
+    """Amazon product pages with price, reviews, rating, rank and listing date as the page prints them."""
+    return amazon.amazon_page_text_details(T.read_captures(spark, root))
+
+
+def page_link_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Which current page links to which address, how often, and whether that address is captured too."""
+    return links.page_link_graph(T.read_captures(spark, root))
+
+
+def marketplace_extraction_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """All current pages parsed in one pass, every record table written under ``target``; one row a page tells how that went.
+
+    Without ``target`` the tables go to a new folder under the checkpoint folder.
+    """
+    tables = T.read_categories(spark, root), T.read_captures(spark, root)
+    return extraction.run(*tables, target or scratch_path(spark, "extraction"))
+
+
 def current_pages(spark: SparkSession, root: str) -> DataFrame:
     """The page every extraction reads: per URL, the latest usable capture with its HTML."""
     return pages.current_pages(T.read_captures(spark, root))

@@ -141,7 +141,12 @@ def allegro_listing_stage(terms: DataFrame, captures: DataFrame, pages: int = 30
 
 def allegro_listing_cards(captures: DataFrame) -> DataFrame:
     """Cards of every current listing page captured, seeded or not."""
-    current = listing_pages(captures).select(F.col("url").alias("page_url"), "cards")
+    return cards_of_pages(listing_pages(captures))
+
+
+def cards_of_pages(pages: DataFrame) -> DataFrame:
+    """The cards of parsed listing pages (url, cards), typed."""
+    current = pages.select(F.col("url").alias("page_url"), "cards")
     cards = _typed_cards(_cards(current).withColumnRenamed("url_card", "url"))
     return cards.select(
         "page_url",
@@ -161,8 +166,11 @@ def offer_captures(captures: DataFrame) -> DataFrame:
 
 
 def parse_offers(pages: DataFrame) -> DataFrame:
-    """The typed fields of offer pages."""
-    raw = extract(pages, ALLEGRO_OFFER, keep=["url", "capture_id", "captured_at"])
+    return typed_offers(extract(pages, ALLEGRO_OFFER, keep=["url", "capture_id", "captured_at"]))
+
+
+def typed_offers(raw: DataFrame) -> DataFrame:
+    """Type the raw fields of parsed offer pages."""
     ratings, reviews = rating_counts(F.col("reviews_text"))
     return raw.select(
         "url",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import numbers as N
 from shelfwise.functions import urls as U
-from shelfwise.functions.dates import listed_text, to_listed_date
+from shelfwise.functions.dates import first_date_text, listed_text, to_listed_date
 from shelfwise.functions.text import url_host, url_site, ustrip
 from shelfwise.operators import hits as HITS
 from shelfwise.operators.extract import extract
@@ -223,12 +223,20 @@ def monthly_purchases(raw: Column) -> Column:
     return F.when(raw.isNotNull() & raw.rlike(pattern), F.when(thousands, n * 1000).otherwise(n))
 
 
+def date_candidates() -> Column:
+    """The texts of a parsed product page that may hold its listing date."""
+    return F.concat(F.coalesce("date_cells", F.array()), F.coalesce("date_bullets", F.array()))
+
+
+def fulfilment(raw: Column) -> Column:
+    return F.when(F.coalesce(raw, F.lit("")).contains("Amazon"), F.lit("FBA")).otherwise(F.lit("FBM"))
+
+
 def typed_details(raw: DataFrame) -> DataFrame:
     """Type the raw fields of parsed product pages (all native expressions)."""
     rank_text = ustrip(F.substring_index(F.col("rank_raw"), "(", 1))
     rank_ok = rank_text.rlike(RANK_LINE)
-    candidates = F.concat(F.coalesce("date_cells", F.array()), F.coalesce("date_bullets", F.array()))
-    listed = listed_text(candidates)
+    listed = listed_text(date_candidates())
     return raw.select(
         "url",
         U.amazon_product_id(F.col("url")).alias("product_id"),
@@ -248,9 +256,7 @@ def typed_details(raw: DataFrame) -> DataFrame:
         listed.alias("listed_text"),
         to_listed_date(listed).alias("listed_date"),
         _variant_count().alias("variant_count"),
-        F.when(F.coalesce(F.col("fulfiller_raw"), F.lit("")).contains("Amazon"), F.lit("FBA"))
-        .otherwise(F.lit("FBM"))
-        .alias("fulfilment"),
+        fulfilment(F.col("fulfiller_raw")).alias("fulfilment"),
         monthly_purchases(F.col("bought_raw")).alias("bought_past_month"),
         # Older layouts keep some fields as page text.
         F.col("reviews_raw").alias("review_text"),
@@ -327,13 +333,51 @@ def amazon_keyword_report(terms: DataFrame, captures: DataFrame, fetches: DataFr
 V1_PAGES = {"US": 4, "UK": 4, "DE": 7, "FR": 7, "IT": 7, "ES": 5}
 
 
+PAGE_TEXT_COLUMNS = [
+    "url", "title", "price_text", "category", "review_text", "rating_text", "brand", "rank_text", "listed_text", "variant_count", "fulfilment", "bought_text",
+]
+
+
+def breadcrumb_category(breadcrumbs: Column, page: Column) -> Column:
+    """The category named in the address of the last breadcrumb: the third piece of its path from the end."""
+    link = U.resolve_url(F.try_element_at(breadcrumbs, F.lit(-1)), page)
+    pieces = F.split(F.regexp_extract(link, r"(?s)^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)", 1), "/", -1)
+    piece = F.try_element_at(pieces, F.lit(-3))
+    return F.when(F.size(pieces) > 3, F.coalesce(F.try_url_decode(F.replace(piece, F.lit("+"), F.lit("%2B"))), piece))
+
+
+def page_texts(captures: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """The fields of each current product page as the page prints them, with its image; delisted pages are left out."""
+    raw = latest_parsed(captures, U.is_amazon_product(F.col("url")), parse_details, urls)
+    return raw.filter(F.col("has_title") | F.col("has_price_block")).select(
+        "url",
+        ustrip(F.col("title_text")).alias("title"),
+        "image_url",
+        F.col("price_raw").alias("price_text"),
+        breadcrumb_category(F.col("breadcrumbs"), F.col("url")).alias("category"),
+        F.col("reviews_raw").alias("review_text"),
+        ustrip(F.col("popover_rating_raw")).alias("rating_text"),
+        brand_name(F.col("brand_raw")).alias("brand"),
+        ustrip(F.substring_index("rank_raw", "(", 1)).alias("rank_text"),
+        first_date_text(date_candidates()).alias("listed_text"),
+        _variant_count().alias("variant_count"),
+        fulfilment(F.col("fulfiller_raw")).alias("fulfilment"),
+        F.col("bought_html_text").alias("bought_text"),
+    )
+
+
+def amazon_page_text_details(captures: DataFrame) -> DataFrame:
+    """The older detail extraction: one row per current, non-delisted product page with its fields as page text."""
+    return page_texts(captures).select(*PAGE_TEXT_COLUMNS)
+
+
 def amazon_keyword_report_v1(terms: DataFrame, captures: DataFrame, fetches: DataFrame) -> DataFrame:
     """The older per-country flow: fixed page counts per site, fields kept as page text.
 
     Each known country site searches its own number of pages.  The report has
-    14 columns (no country or keyword) and keeps review count, rating and
-    monthly purchases as the page printed them; the category comes from the
-    rank line or, failing that, from the breadcrumb trail.
+    14 columns (no country or keyword) and keeps price, review count, rating,
+    sales rank, listing date and monthly purchases as the page printed them;
+    the category comes from the breadcrumb trail.
     """
     seeds = S.amazon_seeds(terms).filter(F.col("country").isin(*V1_PAGES))
     pages_for = F.create_map(*[F.lit(x) for kv in V1_PAGES.items() for x in kv])
@@ -343,22 +387,8 @@ def amazon_keyword_report_v1(terms: DataFrame, captures: DataFrame, fetches: Dat
         "keyword", "country", F.col("page_no").cast("int"), F.col("pos").cast("int"), "product_id",
         U.product_link(F.col("site"), F.col("product_id")).alias("url"),
     )
-    details = current_details(captures, urls=hits)
-    crumb = F.try_element_at(F.col("breadcrumbs"), F.lit(-1))
-    crumb_path = F.regexp_extract(crumb, r"^(?:[A-Za-z]+://[^/]*)?([^?#]*)", 1)
-    crumb_parts = F.split(crumb_path, "/")
-    crumb_category = F.when(
-        F.size(crumb_parts) > 3,
-        F.try_url_decode(F.regexp_replace(F.try_element_at(crumb_parts, F.lit(-3)), r"\+", "%2B")),
-    )
-    d = details.select(
-        "url", "title", "image_url", "price_text",
-        F.coalesce(F.col("category"), crumb_category).alias("category"),
-        F.col("review_text").alias("review_count"),
-        F.col("rating_text").alias("rating"),
-        "brand", "bsr_rank", "listed_text", "variant_count", "fulfilment",
-        F.col("bought_text").alias("bought_past_month"),
-    )
+    texts = page_texts(captures, urls=hits)
+    d = texts.withColumnsRenamed({"review_text": "review_count", "rating_text": "rating", "rank_text": "bsr_rank", "bought_text": "bought_past_month"})
     rows = hits.join(d, "url").withColumn("image_path", image_path(F.col("image_url")))
     rows = with_image_status(rows, fetches)
     return rows.select(*REPORT_V1_COLUMNS, "image_status", "country", "keyword", "page_no", "pos")
