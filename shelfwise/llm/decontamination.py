@@ -3,8 +3,8 @@
 1. A window of a document is a candidate when it is as long as an item and shares a five-word shingle with one
    at the same place, so that windows of similarity 0 are never built.
 2. Windows and items get a 64-bit SimHash of their words.  The bits are cut into six blocks.  Two fingerprints
-   that differ in at most ``RADIUS`` = 17 bits have a block that differs in at most two, so an equi-join of the
-   windows' blocks with the items' blocks and their neighbours of one and two bits finds all of them.
+   that differ in at most ``RADIUS`` = 17 bits have a block that differs in at most two.  One bit is changed on each
+   side, so an equi-join of the windows' blocks and their one-bit neighbours with those of the items finds all of them.
 3. Pairs within the radius are verified by the exact Jaccard similarity of their shingles, plain and weighted; the
    greater one counts.  In the weighted one shingles that many items share weigh less, so an item is also found
    by what only it says; the plain one finds near copies of items that have most of their text in common.
@@ -52,12 +52,12 @@ def simhash(words: Column) -> Column:
     return F.aggregate(bits, F.lit(0).cast("bigint"), lambda code, bit: code.bitwiseOR(bit))
 
 
-def blocks(code: Column, near: bool) -> Column:
-    """(block number, its bits), with ``near`` also every value that differs in one or two bits."""
+def blocks(code: Column) -> Column:
+    """(block number, its bits), and every value that differs in one bit."""
     out = []
     for k, (at, width) in enumerate(BLOCKS):
         value = F.shiftrightunsigned(code, at).bitwiseAND(F.lit((1 << width) - 1)).cast("int")
-        out += [F.struct(F.lit(k).alias("block"), value.bitwiseXOR(F.lit(flip)).alias("bits")) for flip in (sorted({1 << a | 1 << b for a in range(width) for b in range(width)} | {0}) if near else [0])]
+        out += [F.struct(F.lit(k).alias("block"), value.bitwiseXOR(F.lit(flip)).alias("bits")) for flip in (0, *(1 << b for b in range(width)))]
     return F.array(*out)
 
 
@@ -81,10 +81,12 @@ def item_matches(documents: DataFrame, items: DataFrame, id_col: str, text_col:
     cut = cut.select("_id", "_row", F.col("_place._size").alias("_size"), F.slice("_words", F.col("_place._begin") + 1, F.col("_place._size")).alias("_cut")).distinct()
     coded = kept(cut.select("_id", "_row", "_size", shingle_hashes(F.col("_cut")).alias("_window"), simhash(F.col("_cut")).alias("_window_code")))
 
-    # the items are few rows per window; neighbours are made on their side only
-    left = coded.select("*", F.explode(blocks(F.col("_window_code"), False)).alias("_key"))
-    right = item.select("_item", "_item_row", "_size", "_set", "_code", F.explode(blocks(F.col("_code"), True)).alias("_key"))
+    # only fingerprints are joined; a pair may meet in several blocks
+    coded = coded.withColumn("_of", F.xxhash64("_row", "_size", "_window"))
+    left = coded.select("_of", "_size", "_window_code", F.explode(blocks(F.col("_window_code"))).alias("_key"))
+    right = item.select("_item_row", "_size", "_code", F.explode(blocks(F.col("_code"))).alias("_key"))
     near = left.join(right, ["_key", "_size"]).filter(F.bit_count(F.col("_window_code").bitwiseXOR(F.col("_code"))) <= RADIUS)
+    near = near.select("_of", "_item_row").distinct()
 
     # a shingle weighs one over the number of items that hold it; one that no item holds weighs 1
     shared = item.select("_item_row", F.explode(F.array_distinct("_set")).alias("_shingle"))
@@ -94,7 +96,7 @@ def item_matches(documents: DataFrame, items: DataFrame, id_col: str, text_col:
     def mass(hashes: Column) -> Column:
         return F.aggregate(hashes, F.lit(0.0), lambda n, h: n + F.coalesce(F.try_element_at("_weights", h), F.lit(1.0)))
 
-    both = near.join(weighed, "_item_row")
+    both = near.join(coded, "_of").join(item.select("_item", "_item_row", "_set").join(weighed, "_item_row"), "_item_row")
     common, joint = F.array_intersect("_window", "_set"), F.array_union("_window", "_set")
     similarity = F.greatest(F.size(common) / F.size(joint), mass(common) / mass(joint))
     return both.select("_id", "_row", "_item", similarity.alias("similarity")).filter(F.col("similarity") >= SIMILARITY)
