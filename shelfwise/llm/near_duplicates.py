@@ -206,9 +206,10 @@ def classes_of(links: DataFrame) -> DataFrame:
 
 
 def pairs_with_hubs(members: DataFrame, bits: int, tried: int, reach: int) -> DataFrame:
-    """(_a, _b): members of a bucket and its hubs from rank ``tried`` to ``reach``, where they are of different classes.
+    """(_node, _hub, _apart): members of a bucket and its hubs from rank ``tried`` to ``reach``, where they are of different classes.
 
-    Pairs are dropped inside the join where their sketches (``_sketch``, so many ``bits``) rule similarity 0.8 out.
+    Pairs are dropped inside the join where their sketches (``_sketch``, so many ``bits``) rule similarity 0.8 out.  With
+    ``_keys``, all buckets of a node, a pair counts only in the first bucket that both are in.
     """
     best = Window.partitionBy("_bucket").orderBy(F.desc("_centre"), "_node")
     hubs = members.withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") <= reach).filter(F.col("_rank") > tried)
@@ -217,8 +218,10 @@ def pairs_with_hubs(members: DataFrame, bits: int, tried: int, reach: int) -> Da
     different = bits - fewest_matches(bits, (1 + SIMILARITY) / 2)
     words = [F.bit_count(F.get("a._sketch", F.lit(k)).bitwiseXOR(F.get("b._sketch", F.lit(k)))) for k in range(-(-bits // 64))]
     apart = reduce(add, words)
-    found = a.join(b, (F.col("a._bucket") == F.col("b._bucket")) & (F.col("a._root") != F.col("b._root")) & (apart <= different))
-    return found.select(F.least("a._node", "b._node").alias("_a"), F.greatest("a._node", "b._node").alias("_b")).distinct()
+    same = (F.col("a._bucket") == F.col("b._bucket")) & (F.col("a._root") != F.col("b._root")) & (apart <= different)
+    if "_keys" in members.columns:
+        same &= F.array_min(F.array_intersect("a._keys", "b._keys")) == F.col("a._bucket")
+    return a.join(b, same).select(F.col("a._node").alias("_node"), F.col("b._node").alias("_hub"), apart.alias("_apart")).distinct()
 
 
 def linked_nodes(documents: DataFrame, nodes: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
@@ -233,12 +236,22 @@ def linked_nodes(documents: DataFrame, nodes: DataFrame, id_col: str, text_col:
     links, classes, fine, bits, tried, reach = None, None, None, BANDS * ROWS, 0, HUBS
     mixed = members.withColumn("_root", F.col("_node"))
     while True:
-        pairs = kept(pairs_with_hubs(mixed, bits, tried, reach))
-        signed = pairs.join(signatures.toDF("_a", "_sa"), "_a").join(signatures.toDF("_b", "_sb"), "_b")
-        found = kept(similar_nodes(documents, nodes, kept(prune(signed)), id_col, text_col))
-        links = found if links is None else links.unionByName(found)
-        joined = found if classes is None else found.select("_a", "_b").unionByName(classes.select(F.col("_root").alias("_a"), F.col("_node").alias("_b")))
-        classes = classes_of(joined)
+        # every node's closest hub first; most other pairs are then within a class and need no comparison
+        closest = Window.partitionBy("_node").orderBy("_apart", "_hub")
+        candidates = kept(pairs_with_hubs(mixed, bits, tried, reach).withColumn("_rank", F.row_number().over(closest)))
+        for rest in (False, True):
+            pairs = candidates.filter("_rank > 1" if rest else "_rank = 1").select("_node", "_hub")
+            if rest:
+                of_hub = classes.select(F.col("_node").alias("_hub"), F.col("_root").alias("_hub_root"))
+                pairs = pairs.join(classes, "_node", "left").join(of_hub, "_hub", "left").filter(F.coalesce("_root", "_node") != F.coalesce("_hub_root", "_hub"))
+            pairs = kept(pairs.select(F.least("_node", "_hub").alias("_a"), F.greatest("_node", "_hub").alias("_b")).distinct())
+            if rest and pairs.isEmpty():
+                break
+            signed = pairs.join(signatures.toDF("_a", "_sa"), "_a").join(signatures.toDF("_b", "_sb"), "_b")
+            found = kept(similar_nodes(documents, nodes, kept(prune(signed)), id_col, text_col))
+            links = found if links is None else links.unionByName(found)
+            joined = found.select("_a", "_b")
+            classes = classes_of(joined if classes is None else joined.unionByName(classes.select(F.col("_root").alias("_a"), F.col("_node").alias("_b"))))
         # buckets that had more members than hubs and are not of one class yet
         placed = members.filter(F.col("count") > reach + 1).join(classes, "_node", "left").withColumn("_root", F.coalesce("_root", "_node"))
         several = placed.groupBy("_bucket").agg(F.min("_root").alias("_least"), F.max("_root").alias("_most")).filter("_least <> _most").select("_bucket")
@@ -247,7 +260,8 @@ def linked_nodes(documents: DataFrame, nodes: DataFrame, id_col: str, text_col:
             return links, classes
         if fine is None:
             fine, bits = kept(fine_sketches(texts_of_nodes(documents, nodes, mixed.select("_node").distinct(), id_col, text_col))), FINE
-        mixed = kept(mixed.drop("_sketch").join(fine.withColumnRenamed("_fine", "_sketch"), "_node"))
+            fine = kept(fine.join(nodes.select("_node", bands.alias("_keys")), "_node"))
+        mixed = kept(mixed.drop("_sketch", "_keys").join(fine.withColumnRenamed("_fine", "_sketch"), "_node"))
         tried, reach = reach, MORE_HUBS * reach
 
 
