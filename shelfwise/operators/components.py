@@ -3,7 +3,7 @@
 Alternating large-star and small-star steps: each step points the larger or the smaller neighbours of every
 node to the smallest node around it.  The number of rounds grows with the logarithm of the longest chain, not
 with its length, and every step is one hash aggregation and one join, so a node with very many neighbours
-is never gathered in one place.
+is never gathered in one place.  Repeated edges are dropped once a round; neither step adds any.
 """
 
 from __future__ import annotations
@@ -16,31 +16,34 @@ from shelfwise.session import ensure_checkpoint_dir
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node's larger neighbours point to the smallest of the node and its neighbours."""
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    both = edges.select(F.inline(F.array(F.struct("src", "dst"), back)))
     least = both.groupBy("src").agg(F.min("dst").alias("least")).select("src", F.least("src", "least").alias("least"))
-    return both.filter("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
+    return both.filter("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node and its smaller neighbours point to the smallest of them; edges lead from larger to smaller nodes."""
     least = edges.groupBy("src").agg(F.min("dst").alias("least"))
-    others = edges.join(least, "src").filter("dst > least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
-    return others.unionByName(least.select("src", F.col("least").alias("dst"))).distinct()
+    pointing = F.when(F.col("dst") > F.col("least"), F.col("dst")).otherwise(F.col("src"))
+    return edges.join(least, "src").select(pointing.alias("src"), F.col("least").alias("dst"))
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node points to one other at most, and none that is pointed to points on."""
+    ends = [F.struct(F.col(end).alias("node"), F.lit(out).alias("out")) for end, out in (("src", 1), ("dst", 0))]
+    nodes = edges.select(F.inline(F.array(*ends))).groupBy("node").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
+    return nodes.filter("out > 1 or out = 1 and least = 0").isEmpty()
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """(src, dst) for every node that has a smaller one in its component, ``dst`` being the component's smallest node.
 
     ``edges`` has the columns ``src`` and ``dst`` in any direction.  Nodes that are the smallest of their
-    component, or have no edge, have no row.  Every round is checkpointed, and rounds go on until the edges no longer change.
+    component, or have no edge, have no row.  Every round is checkpointed, and rounds go on until all components are stars.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.filter("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
-    summary = [F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))]
-    before = edges.agg(*summary).first()
-    while True:
-        edges = _small_star(_large_star(edges)).checkpoint()
-        now = edges.agg(*summary).first()
-        if now == before:
-            return edges
-        before = now
+    while not _all_stars(edges):
+        edges = _small_star(_large_star(edges)).distinct().checkpoint()
+    return edges
