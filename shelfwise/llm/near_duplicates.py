@@ -20,6 +20,7 @@ similar to nothing, each is a class of its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from math import exp, lgamma, log
 from operator import add
@@ -42,6 +43,8 @@ FINE = 1024
 TOLERANCE = 1e-4
 STEP = 12
 CHUNK_CHARS = 500_000
+#: rows of two keys each that are sent to every worker at most; more are shuffled
+SENT_ROWS = 500_000
 
 _draw = np.random.default_rng(3)
 FACTORS = _draw.integers(1, 2**32, BANDS * ROWS, np.uint32) | np.uint32(1)
@@ -144,10 +147,16 @@ def prune(pairs: DataFrame) -> DataFrame:
     return map_batches(pairs.select("_a", "_b", "_sa", "_sb"), "_a binary, _b binary", start)
 
 
+def sender(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Marks frames with at most as many rows as ``keys`` for broadcast if those are few, so that the wide side of a join stays in place."""
+    return F.broadcast if keys.count() <= SENT_ROWS else lambda frame: frame
+
+
 def texts_of_nodes(documents: DataFrame, nodes: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(_of, _text): a text of each wanted node, and of the rows equal to it."""
-    rows = nodes.join(wanted, "_node", "left_semi").select(F.col("_row").alias("_of"))
-    return documents.select(F.xxhash64(id_col, text_col).alias("_of"), F.col(text_col).alias("_text")).join(rows, "_of", "left_semi")
+    sent = sender(wanted)
+    rows = nodes.join(sent(wanted), "_node", "left_semi").select(F.col("_row").alias("_of"))
+    return documents.select(F.xxhash64(id_col, text_col).alias("_of"), F.col(text_col).alias("_text")).join(sent(rows), "_of", "left_semi")
 
 
 def fine_sketches(texts: DataFrame) -> DataFrame:
@@ -168,7 +177,7 @@ def fine_sketches(texts: DataFrame) -> DataFrame:
 
 def similar_nodes(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(_a, _b, _similarity) of the pairs whose exact similarity is 0.8 or more."""
-    texts = texts_of_nodes(documents, nodes, pairs.select(F.explode(F.array("_a", "_b")).alias("_node")).distinct(), id_col, text_col)
+    texts = texts_of_nodes(documents, nodes, pairs.select(F.explode(F.array("_a", "_b")).alias("_node")), id_col, text_col)
 
     def start():
         def step(batch):
@@ -196,7 +205,7 @@ def similar_nodes(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, id_c
 
         return step
 
-    full = pairs.join(sets.select(F.col("_node").alias("_a"), F.col("_set").alias("_x")), "_a").join(sets.select(F.col("_node").alias("_b"), F.col("_set").alias("_y")), "_b")
+    full = sets.select(F.col("_node").alias("_a"), F.col("_set").alias("_x")).join(sender(pairs)(pairs), "_a").join(sets.select(F.col("_node").alias("_b"), F.col("_set").alias("_y")), "_b")
     return map_batches(full.select("_a", "_b", "_x", "_y"), "_a binary, _b binary, _similarity double", verify)
 
 
@@ -247,7 +256,7 @@ def linked_nodes(documents: DataFrame, nodes: DataFrame, id_col: str, text_col:
             pairs = kept(pairs.select(F.least("_node", "_hub").alias("_a"), F.greatest("_node", "_hub").alias("_b")).distinct())
             if rest and pairs.isEmpty():
                 break
-            signed = pairs.join(signatures.toDF("_a", "_sa"), "_a").join(signatures.toDF("_b", "_sb"), "_b")
+            signed = signatures.toDF("_a", "_sa").join(sender(pairs)(pairs), "_a").join(signatures.toDF("_b", "_sb"), "_b")
             found = kept(similar_nodes(documents, nodes, kept(prune(signed)), id_col, text_col))
             links = found if links is None else links.unionByName(found)
             joined = found.select("_a", "_b")
@@ -259,7 +268,7 @@ def linked_nodes(documents: DataFrame, nodes: DataFrame, id_col: str, text_col:
         if mixed.isEmpty():
             return links, classes
         if fine is None:
-            fine, bits = kept(fine_sketches(texts_of_nodes(documents, nodes, mixed.select("_node").distinct(), id_col, text_col))), FINE
+            fine, bits = kept(fine_sketches(texts_of_nodes(documents, nodes, mixed.select("_node"), id_col, text_col))), FINE
             fine = kept(fine.join(nodes.select("_node", bands.alias("_keys")), "_node"))
         mixed = kept(mixed.drop("_sketch", "_keys").join(fine.withColumnRenamed("_fine", "_sketch"), "_node"))
         tried, reach = reach, MORE_HUBS * reach
@@ -278,7 +287,8 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     nodes = kept(rows.filter("_node is not null").groupBy("_node").agg(*of_node))
     links, classes = linked_nodes(documents, nodes, id_col, text_col)
 
-    both = links.unionByName(links.select(F.col("_b").alias("_a"), F.col("_a").alias("_b"), "_similarity"))
+    back = F.struct(F.col("_b").alias("_a"), F.col("_a").alias("_b"), "_similarity")
+    both = links.select(F.inline(F.array(F.struct("_a", "_b", "_similarity"), back)))
     closest = both.groupBy(F.col("_a").alias("_node")).agg(F.max(F.struct("_similarity", "_b")).alias("_closest")).select("_node", "_closest.*")
     names = nodes.select("_node", "_text_id")
     closest = closest.join(names.toDF("_b", "_similar_id"), "_b").select("_node", "_similar_id", "_similarity")
