@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import ensure_checkpoint_dir
+from shelfwise.session import brief_shuffles, checkpointed
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def _all_stars(edges: DataFrame) -> bool:
     """Whether every node points to one other at most, and none that is pointed to points on."""
     ends = [F.struct(F.col(end).alias("node"), F.lit(out).alias("out")) for end, out in (("src", 1), ("dst", 0))]
     nodes = edges.select(F.inline(F.array(*ends))).groupBy("node").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
-    return nodes.filter("out > 1 or out = 1 and least = 0").isEmpty()
+    with brief_shuffles(edges.sparkSession):
+        return nodes.filter("out > 1 or out = 1 and least = 0").isEmpty()
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
@@ -42,8 +43,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``src`` and ``dst`` in any direction.  Nodes that are the smallest of their
     component, or have no edge, have no row.  Every round is checkpointed, and rounds go on until all components are stars.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.filter("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    edges = checkpointed(edges.filter("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
     while not _all_stars(edges):
-        edges = _small_star(_large_star(edges)).distinct().checkpoint()
+        edges = checkpointed(_small_star(_large_star(edges)).distinct())
     return edges

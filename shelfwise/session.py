@@ -7,8 +7,10 @@ goes to the folder the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shelfwise") -> SparkSession:
@@ -56,6 +58,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Frames made and run inside leave no shuffle files behind.
+
+    Otherwise they stay until the JVM happens to collect garbage, which for jobs of many small rounds is too late.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """The frame written once to the checkpoint folder, without the shuffle files that led to it."""
+    ensure_checkpoint_dir(frame.sparkSession)
+    with brief_shuffles(frame.sparkSession):
+        return frame.select("*").checkpoint()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the checkpoint folder, for a job's own state."""
     import uuid
