@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import ensure_checkpoint_dir, scratch_path
+from shelfwise.session import checkpointed, scratch_path
 
 
 def texts_of(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: str) -> DataFrame:
@@ -70,8 +70,7 @@ def runs(lengths: Iterable[int], size: int) -> Iterator[tuple[int, int]]:
 
 def kept(frame: DataFrame) -> DataFrame:
     """The frame written once to the session's checkpoint folder, which survives the loss of executors."""
-    ensure_checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint()
+    return checkpointed(frame)
 
 
 def written(frame: DataFrame) -> DataFrame:
