@@ -54,6 +54,26 @@ def test_near_duplicates_on_built_titles(spark):
         assert abs(got[k] - v) < 1e-12
 
 
+def test_near_duplicates_are_the_same_with_shuffled_and_sent_keys(spark, monkeypatch):
+    # made-up titles; most have no near copy on another platform
+    items = [(p, f"{p}{i}", f"Lamp {i % 40 if p != 'emag' else i} {i % 7} steel model {i % 40}") for p in ("amazon", "allegro", "emag") for i in range(60)]
+    df = spark.createDataFrame(items, "platform string, url string, title string")
+    want = {k for k, v in _brute_pairs(items, 0.6).items() if v >= 0.99}
+    for few in (0, 200_000):
+        monkeypatch.setattr(matching, "SENT_ROWS", few)
+        got = {((r.platform_a, r.url_a), (r.platform_b, r.url_b)) for r in matching.near_duplicate_titles(df).collect()}
+        assert want and want <= got <= set(_brute_pairs(items, 0.6))
+
+
+def test_only_buckets_of_several_platforms_are_joined(spark, monkeypatch):
+    # made-up titles without any near copy: nothing is left to join after the buckets are compared
+    items = [(p, f"{p}{i}", f"{p}{i} {p}part{i} {p}size{i}") for p in ("amazon", "allegro") for i in range(50)]
+    sizes, real = [], matching.checkpointed
+    monkeypatch.setattr(matching, "checkpointed", lambda frame: sizes.append((kept := real(frame)).count()) or kept)
+    assert matching.near_duplicate_titles(spark.createDataFrame(items, "platform string, url string, title string")).isEmpty()
+    assert sizes == [100, 100, 0, 0, 0]
+
+
 def test_near_duplicates_on_listing_tables(spark, sf001):
     from shelfwise import jobs
 
