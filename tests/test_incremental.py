@@ -58,6 +58,22 @@ def test_resume_after_interruption_adds_exactly_the_missing_rows(spark, sf001, s
     assert got == want, diff(got, want)
 
 
+def test_resume_with_a_keyword_longer_than_a_folder_name(spark, sf0001, scratch):
+    terms, captures = T.read_search_terms(spark, sf0001), T.read_captures(spark, sf0001)
+    first = amazon.amazon_detail_stage(terms, captures).select("keyword", "country").first()
+    longer = first.keyword + " set" * 80  # made up
+    renamed = F.when(F.col("keyword") == first.keyword, F.lit(longer)).otherwise(F.col("keyword"))
+    # its search pages are captured under its own address
+    old, new = (amazon.U.amazon_search_url(amazon.U.amazon_site(F.lit(first.country)), F.lit(k), F.lit("")) for k in (first.keyword, longer))
+    terms, captures = terms.withColumn("keyword", renamed), captures.withColumn("url", F.replace("url", old, new))
+    for _ in range(2):
+        incremental.resume_detail_stage(spark, terms, captures, f"{scratch}/enriched")
+    got = spark_rows(jobs.incremental.read_enriched(spark, f"{scratch}/enriched"))
+    want = spark_rows(amazon.amazon_detail_stage(terms, captures).select(*incremental.STAGE_COLUMNS))
+    assert got == want, diff(got, want)
+    assert any(longer in row for row in got)
+
+
 def test_labels_round_trip(spark, sf001):
     stage = allegro.allegro_detail_stage(T.read_search_terms(spark, sf001), T.read_captures(spark, sf001))
     labelled = to_labels(stage, "allegro")

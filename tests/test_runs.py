@@ -149,3 +149,18 @@ def test_emptied_keyword_leaves_no_old_rows_and_numbers_stay_text(spark, sf001,
     runs.run_amazon_report_stage(spark, sf001, updated, f"{scratch}/report")
     for stage in (path, updated, f"{scratch}/report"):
         assert {r.keyword for r in read_stage(spark, stage, text_keys=keys).select("keyword").collect()} == {"008"}
+
+
+def test_keys_longer_than_a_folder_name(spark, scratch):
+    from shelfwise.sources.stages import write_stage
+
+    # made-up keywords: over 255 bytes as such, or once their characters are escaped, and two with the same beginning
+    keywords = ["short", "long " * 80 + "a", "long " * 80 + "b", "50% / " * 30, "ș" * 200]
+    rows = spark.createDataFrame([("DE", k, i) for i, k in enumerate(keywords)], "country string, keyword string, pos int")
+    path, keys = f"{scratch}/stage", ["country", "keyword"]
+    write_stage(rows, path, keys)
+    write_stage(rows.filter("pos = 1").withColumn("pos", F.lit(7)), path, keys)
+    for text_keys in (None, keys):
+        stored = read_stage(spark, path, text_keys=text_keys).drop(SOURCE_FILE)
+        assert sorted(stored.columns) == ["country", "keyword", "pos"]
+        assert {r.pos: r.keyword for r in stored.collect()} == {7 if i == 1 else i: k for i, k in enumerate(keywords)}
