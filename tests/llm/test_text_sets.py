@@ -233,6 +233,24 @@ def test_pairs_grow_with_a_family_not_with_its_square(spark, monkeypatch):
     assert sizes[2] < 3 * sizes[1] < 9 * sizes[0]
 
 
+@pytest.mark.parametrize("block", [near_duplicates.GROUP_BLOCK, 20_000])
+def test_every_link_of_a_large_family_is_counted(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "GROUP_BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "BUCKET_BLOCK", block // 500)
+    draw = random.Random(29)
+    base = words(draw, 200)
+    texts = [" ".join(f"new{k}" if i in places else w for i, w in enumerate(base)) for k in range(150) for places in [draw.sample(range(200), draw.randint(1, 4))]]
+    texts += [*texts[:20], "alone", ""]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))} for t in texts]
+    different = {t: s for t, s in zip(texts, sets, strict=True) if t}
+    rows = {r.doc_id: r for r in near_duplicate_classes(table(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        shares = [len(sets[i] & s) / len(sets[i] | s) for t, s in different.items() if t != text and text]
+        assert rows[i].n_links == sum(x >= 0.8 for x in shares)
+        assert rows[i].similarity == max((x for x in shares if x >= 0.8), default=None)
+    assert [rows[i].class_id for i in range(len(texts))] == brute_classes(texts)
+
+
 def test_two_families_joined_by_outlying_members_are_one_class(spark):
     draw = random.Random(17)
     texts = []
