@@ -47,6 +47,14 @@ def test_demand_model_beats_the_mean_on_held_out_rows(spark):
     assert estimates.filter(F.col("estimated_monthly_purchases") < 0).count() == 0
 
 
+def test_estimates_without_enough_rows_to_learn_from(spark):
+    for shown, expected in (([], None), ([70], 70)):
+        rows = [(*r[:8], bought) for r, bought in zip(_products(5), [*shown, *[None] * 5], strict=False)]
+        found = models.estimate_monthly_purchases(spark.createDataFrame(rows, DETAIL_DDL)).collect()
+        assert [r.estimated_monthly_purchases for r in found] == [expected] * (5 - len(shown))
+    assert models.estimate_monthly_purchases(spark.createDataFrame([], DETAIL_DDL)).count() == 0
+
+
 def test_category_model_on_held_out_rows(spark):
     details = spark.createDataFrame(_products(800), DETAIL_DDL)
     fitted = models.fit_category_model(details)
