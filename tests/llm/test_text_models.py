@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.llm import ngram_lm
 from shelfwise.llm.language_id import codewords, identify_languages, learn_languages
 from shelfwise.llm.ngram_lm import learn_ngrams, score_texts
 from shelfwise.llm.quality_model import learn_quality, score_quality
@@ -150,3 +151,40 @@ def test_likelihoods_have_an_exact_base_and_learn(spark):
     assert score_texts(spark.createDataFrame(odd_rows(), SCHEMA), model, counts).count() == 5
     empty, none = learn_ngrams(docs.limit(0))
     assert score_texts(docs, empty, none).filter("n_known > 0").count() == 0
+
+
+@pytest.mark.parametrize("limits", [{}, {"FREQUENT_WORDS": 5}, {"FILTER_BITS": 4096}, {"FREQUENT_WORDS": 5, "FILTER_BITS": 64}])
+def test_likelihoods_count_every_word_pair(spark, monkeypatch, limits):
+    """Scores equal a plain computation over all pairs, wherever the model keeps them."""
+    for name, value in limits.items():
+        monkeypatch.setattr(ngram_lm, name, value)
+    monkeypatch.setattr(ngram_lm, "ENTRY_BITS", 64)  # so that no unseen pair is taken for a seen one
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words[min(int(draw.expovariate(0.08)), 59)] for _ in range(draw.randint(0, 40))) for _ in range(80)]
+    docs = table(spark, [*texts, "w1 never w2 seen"])
+    model, rest = learn_ngrams(docs.filter("doc_id < 60"))
+    split = [[*t.split(), ngram_lm.END] for t in [*texts, "w1 never w2 seen"]]
+    seen = Counter(w for ws in split[:60] for w in ws)
+    pairs = Counter(p for ws in split[:60] for p in zip([ngram_lm.END, *ws], ws, strict=False))
+
+    def worths(counts):
+        """The mean count of each level less what chance takes, by the counts of counts."""
+        of, n = Counter(counts.values()), Counter(c.bit_length() for c in counts.values())
+        loss = [min(max(r - (r + 1) * of[r + 1] / of[r], 0.1), 0.95 * r) if of[r] else 0.75 for r in (1, 2, 3)]
+        means = {q: sum(c for c in counts.values() if c.bit_length() == q) / n[q] for q in n}
+        return {q: max(m - loss[min(q, 3) - 1], 0.05 * m) for q, m in means.items()}
+
+    one, two, total = worths(seen), worths(pairs), sum(seen.values())
+    unknown = max(1 - sum(one[c.bit_length()] for c in seen.values()) / total, 1 / (total + len(seen) + 1))
+    gained = Counter()
+    for (u, _), c in pairs.items():
+        gained[u] += two[c.bit_length()]
+    rows = {r.doc_id: r.score for r in score_texts(docs, model, rest).collect()}
+    for i, ws in enumerate(split):
+        score = 0.0
+        for u, w in zip([ngram_lm.END, *ws], ws, strict=False):
+            left = max(1 - gained[u] / seen[u], 0.001) if seen[u] else 1.0
+            pair = two[pairs[u, w].bit_length()] / seen[u] if pairs[u, w] else 0.0
+            score += math.log10(pair + left * (one[seen[w].bit_length()] / total if seen[w] else unknown))
+        assert rows[i] == pytest.approx(score, abs=1e-6)
