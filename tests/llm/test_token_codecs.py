@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from shelfwise.llm.merges import byte_symbols
 from shelfwise.llm.pair_codec import PairEncoder, decode_ids, encode_texts
 from shelfwise.llm.repeats import periodic_runs, run_report
-from shelfwise.llm.token_alignment import align_tokens, with_link_counts
+from shelfwise.llm.token_alignment import Aligner, align_tokens, with_link_counts
 
 SCHEMA = "doc_id bigint, text string, block string, _row int, ids int"
 PARTS = [
@@ -105,6 +106,19 @@ def test_alignment_equals_a_plain_one(spark, files):
     assert with_link_counts(align_tokens(docs.limit(0), files["byte_bpe_50k.json"], files["piece_bpe_32k.model"])).count() == 0
 
 
+def test_memory_of_aligning_does_not_follow_the_number_of_parts(files):
+    with open(files["byte_bpe_50k.json"], encoding="utf-8") as a, open(files["piece_bpe_32k.model"], "rb") as b:
+        aligner = Aligner(a.read(), b.read())
+    parts = [f"shelf{i * 7919:x}" for i in range(60_000)]
+    tracemalloc.start()
+    found = aligner.align(parts)
+    held, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most - held < 50e6
+    pieces = [aligner.align(parts[a : a + 7_000]) for a in range(0, len(parts), 7_000)]
+    assert all(list(values) == [v for piece in pieces for v in piece[name]] for name, values in found.items())
+
+
 def runs_by_hand(words):
     """Every period on its own, the shortest one of equal stretches."""
     n, found = len(words), {}
