@@ -153,6 +153,27 @@ def test_likelihoods_have_an_exact_base_and_learn(spark):
     assert score_texts(docs, empty, none).filter("n_known > 0").count() == 0
 
 
+def test_learning_ngrams_broadcasts_no_table(spark, monkeypatch, capsys):
+    """A table that is broadcast for a join is built in the driver's memory."""
+    monkeypatch.setattr(ngram_lm, "FREQUENT_WORDS", 5)
+    write = ngram_lm.written
+
+    def shown(frame):
+        frame.explain()
+        return write(frame)
+
+    monkeypatch.setattr(ngram_lm, "written", shown)
+    least = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        _, rest = learn_ngrams(table(spark, [f"w{i % 3} w{i % 7} w{i}" for i in range(40)]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", least)
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+    assert rest.pairs.filter("weight > 0").count() == rest.pairs.count() > 40
+
+
 @pytest.mark.parametrize("limits", [{}, {"FREQUENT_WORDS": 5}, {"FILTER_BITS": 4096}, {"FREQUENT_WORDS": 5, "FILTER_BITS": 64}])
 def test_likelihoods_count_every_word_pair(spark, monkeypatch, limits):
     """Scores equal a plain computation over all pairs, wherever the model keeps them."""
